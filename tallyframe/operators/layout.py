@@ -137,6 +137,7 @@ class StatementLayout:
             F.count(F.lit(1)).cast("int").alias("n_words"),
             F.min_by("top", "word_seq").alias("first_top"),
             F.min_by("top", F.struct("x0", "word_seq")).alias("left_top"),
+            F.collect_list(F.when(F.col("norm") == F.lit(p.totals_token), F.col("top"))).alias("totals_tops"),
         )
 
         def has(token: str) -> Column:
@@ -182,51 +183,41 @@ class StatementLayout:
     def headers(self) -> DataFrame:
         """Every header with its lower bound, its own title kind and the kind
         carried through the document (source_file, page, header_top,
-        line_top, lower, kind)."""
+        line_top, lower, kind).
+
+        Lines are disjoint bands of ``top``, so every marker of a later line
+        lies below every marker of an earlier one. A header's lower bound is
+        the nearest marker below it on its own line (a totals word) or the
+        first marker of the following lines. The titles a header consumes are
+        those after the previous header line: lines are numbered into
+        segments by the count of header lines above them.
+        """
         far = F.lit(self.profile.far)
-        null_str = F.lit(None).cast("string")
-        null_long = F.lit(None).cast("bigint")
-        markers = (
-            self.header_lines.select(
-                *PAGE, F.col("header_top").alias("y"), F.lit(True).alias("is_header"), "line_top",
-                null_str.alias("title_kind"),
-            )
-            .unionByName(
-                self.section_titles.select(
-                    *PAGE, F.col("title_top").alias("y"), F.lit(False).alias("is_header"),
-                    null_long.alias("line_top"), F.col("kind").alias("title_kind"),
-                )
-            )
-            .unionByName(
-                self.totals_markers.select(
-                    *PAGE, F.col("top").alias("y"), F.lit(False).alias("is_header"),
-                    null_long.alias("line_top"), null_str.alias("title_kind"),
-                )
-            )
-        )
-        # One row per distinct position, so the next position is strictly below.
-        # The explicit shuffle of this small union keeps the page grouping
-        # independent of how the union's inputs happen to be partitioned.
-        markers = markers.repartition(*PAGE).groupBy(*PAGE, "y").agg(
-            F.max("is_header").alias("is_header"),
-            F.max("line_top").alias("line_top"),
-            F.max("title_kind").alias("title_kind"),
-        )
-        down = Window.partitionBy(*PAGE).orderBy("y")
-        before = down.rowsBetween(Window.unboundedPreceding, -1)
-        markers = markers.withColumn("next_y", F.lead("y").over(down)).withColumn(
-            # headers above this position: a header and the titles between it
-            # and the header before it share one segment
-            "segment",
-            F.coalesce(F.sum(F.col("is_header").cast("int")).over(before), F.lit(0)),
+        header_y = F.when(F.col("is_header"), F.col("left_top"))
+        title_y = F.when(F.col("title_kind").isNotNull(), F.col("first_top"))
+        markers = F.filter(
+            F.concat(F.array(header_y, title_y), F.col("totals_tops")), lambda y: y.isNotNull()
+        )
+        lines = self.lines.select(
+            *PAGE, "line_top", "is_header", "title_kind",
+            header_y.alias("header_top"), title_y.alias("title_top"), markers.alias("markers"),
+        ).withColumn("first_marker", F.array_min("markers"))
+        down = Window.partitionBy(*PAGE).orderBy("line_top")
+        later = down.rowsBetween(1, Window.unboundedFollowing)
+        above = down.rowsBetween(Window.unboundedPreceding, -1)
+        same_line_below = F.array_min(F.filter(F.col("markers"), lambda y: y > F.col("header_top")))
+        lines = (
+            lines.withColumn("next_marker", F.min("first_marker").over(later))
+            .withColumn("segment", F.coalesce(F.sum(F.col("is_header").cast("int")).over(above), F.lit(0)))
+            .withColumn("lower", F.coalesce(F.least(same_line_below, F.col("next_marker")), far))
         )
         headers = (
-            markers.groupBy(*PAGE, "segment")
+            lines.groupBy(*PAGE, "segment")
             .agg(
-                F.max(F.when(F.col("is_header"), F.col("y"))).alias("header_top"),
+                F.max("header_top").alias("header_top"),
                 F.max(F.when(F.col("is_header"), F.col("line_top"))).alias("line_top"),
-                F.max(F.when(F.col("is_header"), F.coalesce(F.col("next_y"), far))).alias("lower"),
-                F.max_by("title_kind", F.when(F.col("title_kind").isNotNull(), F.col("y"))).alias("own_kind"),
+                F.max(F.when(F.col("is_header"), F.col("lower"))).alias("lower"),
+                F.max_by("title_kind", F.col("title_top")).alias("own_kind"),
             )
             .filter(F.col("header_top").isNotNull())
             .drop("segment")
