@@ -112,16 +112,25 @@ class StatementLayout:
     header lines plans only the steps leading to them.
     """
 
-    def __init__(self, words: DataFrame, profile: LayoutProfile = DEFAULT_PROFILE):
+    def __init__(self, words: DataFrame, profile: LayoutProfile = DEFAULT_PROFILE, materialize: bool = True):
         self.profile = profile
         self._words = words
+        self._materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Write a step that several later steps read to the checkpoint folder.
+
+        This cuts the lineage, so later steps neither recompute it nor lose it
+        with an executor; the written data keeps its partitioning.
+        """
+        return df.checkpoint(eager=True) if self._materialize else df
 
     # -- words and lines --------------------------------------------------
 
     @cached_property
     def words(self) -> DataFrame:
         """Words partitioned by page, copies dropped, with matching form and line."""
-        return (
+        return self._shared(
             self._words.select("source_file", "page", "word_seq", "text", "x0", "top")
             .repartition(*PAGE)
             .dropDuplicates(["source_file", "page", "word_seq"])
@@ -222,12 +231,14 @@ class StatementLayout:
             .filter(F.col("header_top").isNotNull())
             .drop("segment")
         )
-        return carry_last_through_document(
-            headers,
-            value="own_kind",
-            order=["page", "header_top"],
-            out="kind",
-            pages_per_chunk=self.profile.pages_per_chunk,
+        return self._shared(
+            carry_last_through_document(
+                headers,
+                value="own_kind",
+                order=["page", "header_top"],
+                out="kind",
+                pages_per_chunk=self.profile.pages_per_chunk,
+            )
         )
 
     @cached_property
@@ -268,7 +279,7 @@ class StatementLayout:
             & (F.col("norm") != F.lit(p.totals_token))
         )
         joined = w.join(b, PAGE).filter(in_header | in_body)
-        return joined.select(
+        return self._shared(joined.select(
             *PAGE,
             F.col("b_header_top").alias("header_top"),
             F.col("b_kind").alias("kind"),
@@ -279,7 +290,7 @@ class StatementLayout:
             "top",
             in_header.alias("is_header_word"),
             in_body.alias("is_body_word"),
-        )
+        ))
 
     @cached_property
     def block_body(self) -> DataFrame:
@@ -325,9 +336,9 @@ class StatementLayout:
             & (F.col("left") <= F.col("x0"))
             & (F.col("x0") < F.col("right"))
         )
-        return body.join(intervals, PAGE).filter(inside).select(
+        return self._shared(body.join(intervals, PAGE).filter(inside).select(
             *BLOCK, "kind", "word_seq", "text", "x0", "top", "column"
-        )
+        ))
 
     @cached_property
     def assign_columns(self) -> DataFrame:
@@ -339,9 +350,9 @@ class StatementLayout:
     def row_anchors(self) -> DataFrame:
         anchors = self._assigned.filter((F.col("column") == F.lit("date")) & is_date(F.col("text")))
         anchors = anchors.select(*BLOCK, "kind", "word_seq", "top")
-        return rank_through_document(
+        return self._shared(rank_through_document(
             anchors, order=["page", "top", "word_seq"], pages_per_chunk=self.profile.pages_per_chunk
-        )
+        ))
 
     @cached_property
     def _attached(self) -> DataFrame:

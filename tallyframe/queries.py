@@ -21,6 +21,7 @@ from tallyframe.plans import jobs
 from tallyframe.schemas import KINDS, RAW_COLUMNS, RAW_KEY
 from tallyframe.sources.objects import decode_word_dumps, latest_object
 from tallyframe.sources.warehouse import Warehouse, scratch_folder
+from tallyframe.streaming import jobs as streams
 
 # Load time stamped on keys inserted by the load queries.
 LOAD_TIME = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -500,3 +501,50 @@ def statements_to_month_spend(spark, folder):
     jobs.build_star_schema(wh)
     jobs.build_marts(wh)
     return jobs.raw_month_totals(result.tables)
+
+
+# -- streams ---------------------------------------------------------------------
+
+
+def _stream_of(spark, folder, name):
+    schema = table(spark, folder, name).schema
+    return streams.file_stream(spark, folder, schema, pattern=f"{name}.parquet")
+
+
+def _run_twice(start):
+    """Run an available-now stream, then restart it from its checkpoint."""
+    streams.drain(start())
+    streams.drain(start())
+
+
+def expense_day_stream(spark, folder):
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
+    checkpoint = scratch_folder(spark, "stream")
+    source = _stream_of(spark, folder, "raw_expense")
+    _run_twice(lambda: streams.daily_totals_stream(source, wh, checkpoint))
+    return wh.table("datamarts", "expense_day_totals")
+
+
+def streaming_statement_ingest(spark, folder):
+    wh = _fresh_warehouse(spark, folder)
+    checkpoint = scratch_folder(spark, "stream")
+    source = _stream_of(spark, folder, "statement_objects")
+    words = table(spark, folder, "statement_words")
+    _run_twice(lambda: streams.statement_ingest_stream(source, words, wh, checkpoint, _load_time()))
+    return jobs.LoadResult(tables={k: wh.table(*jobs.RAW_TABLES[k]) for k in KINDS}, report=None).union()
+
+
+def parsed_batch_stream_upsert(spark, folder):
+    wh = _fresh_warehouse(spark, folder)
+    checkpoint = scratch_folder(spark, "stream")
+    source = _stream_of(spark, folder, "parsed_rows")
+    _run_twice(lambda: streams.parsed_batch_upsert_stream(source, wh, checkpoint, _load_time()))
+    return jobs.LoadResult(tables={k: wh.table(*jobs.RAW_TABLES[k]) for k in KINDS}, report=None).union()
+
+
+def late_rows_month_stream(spark, folder):
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
+    checkpoint = scratch_folder(spark, "stream")
+    source = _stream_of(spark, folder, "parsed_rows")
+    _run_twice(lambda: streams.month_totals_with_lateness(source, wh, checkpoint))
+    return streams.month_totals_view(wh)

@@ -149,14 +149,22 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------------
 
-    def publish(self, tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], str]:
+    def publish(
+        self, tables: dict[tuple[str, str], DataFrame], markers: tuple[str, ...] = ()
+    ) -> dict[tuple[str, str], str]:
         """Replace the contents of several tables together.
 
         All new versions are written first; one log append then switches them
-        at once, so either every table changes or none does.
+        at once, so either every table changes or none does. ``markers`` are
+        recorded in the same append; a stream uses them to know which of its
+        micro-batches are already applied.
         """
         entries = [self._write_version(layer, name, df) for (layer, name), df in tables.items()]
+        version = _version()
+        entries += [{"layer": "_markers", "name": m, "object": "marker", "location": None, "definition": None,
+                     "version": version} for m in markers]
         self._record(entries)
+        entries = [e for e in entries if e["object"] == "table"]
         for e in entries:
             self._register(e)
         return {(e["layer"], e["name"]): e["location"] for e in entries}
@@ -172,6 +180,15 @@ class Warehouse:
         self._record([entry])
         self._register(entry)
 
+    def has_marker(self, name: str) -> bool:
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except Exception as err:  # a missing log folder means a new warehouse
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            raise
+        return not log.filter((F.col("layer") == "_markers") & (F.col("name") == name)).isEmpty()
+
     # -- reads -----------------------------------------------------------------
 
     def location(self, layer: str, name: str) -> str:
