@@ -1,0 +1,19 @@
+"""The Spark layout jobs agree with a direct page-by-page reader on real statements."""
+
+import pytest
+
+from tallyframe.operators.layout import StatementLayout
+
+from . import brute_layout
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_extract_transactions_matches_brute_force(spark, data_dir, sf):
+    words = spark.read.parquet(f"{data_dir}/{sf}/statement_words.parquet").dropDuplicates(
+        ["source_file", "page", "word_seq"])
+    local = [tuple(r) for r in words.select("source_file", "page", "word_seq", "text", "x0", "top").collect()]
+    expected = sorted(brute_layout.extract(local), key=lambda r: (r[0], r[1]))
+    got = sorted((tuple(r) for r in StatementLayout(words).extract_transactions.collect()), key=lambda r: (r[0], r[1]))
+    assert len(got) == len(expected)
+    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    assert not mismatches, mismatches[:5]
