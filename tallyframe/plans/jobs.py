@@ -122,10 +122,22 @@ def listed_files(listing: DataFrame) -> DataFrame:
     )
 
 
+# Listings up to this many keys are broadcast to select the words of listed
+# files; a larger listing is joined by shuffle.
+BROADCAST_KEYS = 500_000
+
+
 def statement_rows(listing: DataFrame, words: DataFrame, profile: LayoutProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Extracted transaction rows of the listed documents."""
-    keys = listing.select(F.col("key").alias("source_file"))
-    listed_words = words.join(keys, "source_file", "left_semi")
+    """Extracted transaction rows of the listed documents.
+
+    The listing has about one row per document, far fewer than the words; when
+    its checked size allows, it is broadcast so the words are filtered where
+    they are read instead of being shuffled by document (one document can hold
+    a large share of all words).
+    """
+    keys = listing.select(F.col("key").alias("source_file")).distinct().checkpoint(eager=True)
+    side = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    listed_words = words.join(side, "source_file", "left_semi")
     return StatementLayout(listed_words, profile).extract_transactions
 
 

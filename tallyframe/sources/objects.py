@@ -63,6 +63,18 @@ def document_scan(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     )
 
 
+def listed_documents(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
+    """Bytes of every object of ``listing`` (column ``key``) under ``root``.
+
+    The selection is a join with the listing, so no key list passes through
+    the driver however large the archive is.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    keys = listing.select(F.col("key").alias("source_file"))
+    docs = files.select(_relative_key(root).alias("source_file"), "content")
+    return docs.join(keys, "source_file", "left_semi")
+
+
 def decode_word_dumps(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode JSON word dumps into (words, undecodable).
 
