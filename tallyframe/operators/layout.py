@@ -348,6 +348,11 @@ class StatementLayout:
 
     @cached_property
     def row_anchors(self) -> DataFrame:
+        return self._anchors.select(*BLOCK, "word_seq", "top", "row_seq")
+
+    @cached_property
+    def _anchors(self) -> DataFrame:
+        """Anchors with their block's kind and their row number in the document."""
         anchors = self._assigned.filter((F.col("column") == F.lit("date")) & is_date(F.col("text")))
         anchors = anchors.select(*BLOCK, "kind", "word_seq", "top")
         return self._shared(rank_through_document(
@@ -398,7 +403,7 @@ class StatementLayout:
 
     @cached_property
     def nearest_anchor(self) -> DataFrame:
-        anchors = self.row_anchors.select(*PAGE, F.col("word_seq").alias("anchor_seq"), "row_seq")
+        anchors = self._anchors.select(*PAGE, F.col("word_seq").alias("anchor_seq"), "row_seq")
         return self._attached.join(anchors, [*PAGE, "anchor_seq"]).select(
             *PAGE, "word_seq", "row_seq", "column"
         )
@@ -409,7 +414,7 @@ class StatementLayout:
         cells = self._attached.groupBy(*PAGE, "anchor_seq").agg(
             F.collect_list(F.struct("column", "top", "x0", "word_seq", "text")).alias("words")
         )
-        anchors = self.row_anchors.select(
+        anchors = self._anchors.select(
             *PAGE, F.col("word_seq").alias("anchor_seq"), "row_seq", "kind"
         )
         return anchors.join(cells, [*PAGE, "anchor_seq"], "left").select(
@@ -484,7 +489,7 @@ class StatementLayout:
         """
         p = self.profile
         dated = self.words.filter(is_date(F.col("text"))).select(*PAGE, "word_seq", "text", "top")
-        anchors = self.row_anchors.select(*PAGE, "word_seq")
+        anchors = self._anchors.select(*PAGE, "word_seq")
         lost = dated.join(anchors, [*PAGE, "word_seq"], "left_anti")
         pages = self.header_lines.select(*PAGE).distinct().withColumn("has_header", F.lit(True))
         blocks = self.headers.select(
