@@ -212,8 +212,12 @@ class StatementLayout:
             header_y.alias("header_top"), title_y.alias("title_top"), markers.alias("markers"),
         ).withColumn("first_marker", F.array_min("markers"))
         down = Window.partitionBy(*PAGE).orderBy("line_top")
-        later = down.rowsBetween(1, Window.unboundedFollowing)
         above = down.rowsBetween(Window.unboundedPreceding, -1)
+        # A running minimum from the bottom of the page up; a frame that only
+        # grows keeps the window linear in the lines of a page.
+        later = Window.partitionBy(*PAGE).orderBy(F.col("line_top").desc()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         same_line_below = F.array_min(F.filter(F.col("markers"), lambda y: y > F.col("header_top")))
         lines = (
             lines.withColumn("next_marker", F.min("first_marker").over(later))
@@ -231,6 +235,9 @@ class StatementLayout:
             .filter(F.col("header_top").isNotNull())
             .drop("segment")
         )
+        # The carry scan reads the headers twice (rows and chunk summaries);
+        # writing this small table once keeps the lines from being rebuilt.
+        headers = self._shared(headers)
         return self._shared(
             carry_last_through_document(
                 headers,
