@@ -84,7 +84,14 @@ def union_names(raw_expense: DataFrame, raw_income: DataFrame) -> DataFrame:
     return recurring_names(raw_expense, raw_income).select("column_name", "name").distinct()
 
 
-def number_in_order(names: DataFrame, group: str, order: str, out: str = "id") -> DataFrame:
+def number_in_order(
+    names: DataFrame,
+    group: str,
+    order: str,
+    out: str = "id",
+    collation: str | None = None,
+    single_task_limit: int = SINGLE_TASK_NAMES,
+) -> DataFrame:
     """Number rows 1..n within ``group`` by ascending ``order`` (unique per group).
 
     The names are checkpointed first, which fixes them for the size check and
@@ -93,30 +100,37 @@ def number_in_order(names: DataFrame, group: str, order: str, out: str = "id") -
     numbered within each partition and shifted by the sizes of the earlier
     partitions of the same group, so no task holds the whole dimension.
     """
+    if collation is not None:
+        names = names.withColumn("_order_key", F.collate(F.col(order), collation))
+        order_col = "_order_key"
+    else:
+        order_col = order
     names = names.checkpoint(eager=True)
     largest = names.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= SINGLE_TASK_NAMES:
-        w = Window.partitionBy(group).orderBy(order)
-        return names.withColumn(out, F.row_number().over(w).cast("int"))
-    parts = max(1, largest // SINGLE_TASK_NAMES * 4)
-    ranged = names.repartitionByRange(parts, group, order).withColumn("_part", F.spark_partition_id())
+    if largest <= single_task_limit:
+        w = Window.partitionBy(group).orderBy(order_col)
+        return names.withColumn(out, F.row_number().over(w).cast("int")).drop("_order_key")
+    parts = max(2, largest // max(single_task_limit, 1) * 4)
+    ranged = names.repartitionByRange(parts, group, order_col).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(group, "_part").orderBy(order)
+    within = Window.partitionBy(group, "_part").orderBy(order_col)
     # offsets has one row per (group, partition): bounded by the partition count.
     return (
         ranged.withColumn("_rn", F.row_number().over(within))
         .join(F.broadcast(offsets), [group, "_part"])
         .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int"))
-        .drop("_part", "_rn", "_offset")
+        .drop("_part", "_rn", "_offset", "_order_key")
     )
 
 
-def surrogate_keys(raw_expense: DataFrame, raw_income: DataFrame) -> DataFrame:
-    """Member names of every column numbered 1..n in binary name order."""
-    numbered = number_in_order(union_names(raw_expense, raw_income), "column_name", "name")
+def surrogate_keys(raw_expense: DataFrame, raw_income: DataFrame, collation: str | None = None) -> DataFrame:
+    """Member names of every column numbered 1..n in name order: binary code
+    point order by default, or the order of a Spark collation such as
+    ``UNICODE`` or ``ru``."""
+    numbered = number_in_order(union_names(raw_expense, raw_income), "column_name", "name", collation=collation)
     return numbered.select("column_name", "id", "name")
 
 
@@ -131,9 +145,9 @@ class Dimensions:
         return getattr(self, name)
 
 
-def build_dimensions(raw_expense: DataFrame, raw_income: DataFrame) -> Dimensions:
+def build_dimensions(raw_expense: DataFrame, raw_income: DataFrame, collation: str | None = None) -> Dimensions:
     """The three dimensions, numbered once and shared by every fact."""
-    keys = surrogate_keys(raw_expense, raw_income).checkpoint(eager=True)
+    keys = surrogate_keys(raw_expense, raw_income, collation).checkpoint(eager=True)
     sizes = {r["column_name"]: r["count"] for r in keys.groupBy("column_name").count().collect()}
     dims = {
         c: keys.filter(F.col("column_name") == F.lit(c)).select(

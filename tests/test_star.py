@@ -118,3 +118,26 @@ def test_threshold_is_per_table(spark):
     e = raw(spark, [("2024-01-01", "Solo", "Food", "", "1.00")])
     i = raw(spark, [("2024-01-01", "Solo", "Pay", "", "1.00")])
     assert star.recurring_names(e, i).filter("column_name = 'payee'").count() == 0
+
+
+def test_collation_changes_only_the_order(spark):
+    e = raw(spark, [("2024-01-01", p, "Food", "", "1.00") for p in ("b", "b", "B", "B", "a", "a")])
+    i = raw(spark, [])
+    binary = [r.name for r in star.surrogate_keys(e, i).filter("column_name = 'payee'").orderBy("id").collect()]
+    assert binary == ["B", "a", "b"]
+    folded = star.surrogate_keys(e, i, collation="UNICODE").filter("column_name = 'payee'").orderBy("id").collect()
+    assert [r.name for r in folded] == ["a", "b", "B"]
+
+
+def test_range_numbering_equals_single_window(spark):
+    names = spark.createDataFrame(
+        [(c, f"n{i:04d}") for c in ("payee", "envelope") for i in range(0, 300, 3)], "column_name string, name string"
+    )
+    small = star.number_in_order(names, "column_name", "name")
+    large = star.number_in_order(names, "column_name", "name", single_task_limit=10)
+    def as_set(df):
+        return sorted(tuple(r) for r in df.select("column_name", "name", "id").collect())
+
+    assert as_set(small) == as_set(large)
+    ids = sorted(r.id for r in large.filter("column_name = 'payee'").collect())
+    assert ids == list(range(1, 101))
