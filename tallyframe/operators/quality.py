@@ -69,6 +69,18 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field_
     )
 
 
+def orphan_references(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
+    """Non-NULL child values without a parent, with the number of child rows
+    holding each. The child is counted per value first (combined on the map
+    side), so a value held by a large share of the rows never crowds one task
+    of the join."""
+    counts = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias(column)).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    parents = parent.select(F.col(field_name).alias("_parent")).distinct()
+    return counts.join(parents, F.col(column) == F.col("_parent"), "left_anti")
+
+
 @dataclass(frozen=True)
 class TableContract:
     """Constraints of a stored table, checked before it may be written."""
@@ -229,7 +241,14 @@ def quality_report(tables: dict[str, DataFrame], suite: list[Check] | None = Non
             elif c.check == "unique_combination":
                 bad = check_unique_combination(df, c.target.split(","))
             elif c.check == "relationships":
-                bad = check_relationships(df, c.target, tables[c.parent], c.parent_field)
+                orphans = orphan_references(df, c.target, tables[c.parent], c.parent_field)
+                parts.append(
+                    orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
+                        F.lit(model).alias("model"), F.lit(c.check).alias("check"),
+                        F.lit(c.target).alias("target"), "failures",
+                    )
+                )
+                continue
             else:
                 continue
             parts.append(

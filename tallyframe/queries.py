@@ -326,8 +326,7 @@ def check_expression(spark, folder):
 def check_relationships(spark, folder):
     words = table(spark, folder, "statement_words")
     objects = table(spark, folder, "statement_objects")
-    bad = quality.check_relationships(words, "source_file", objects, "key")
-    return bad.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    return quality.orphan_references(words, "source_file", objects, "key")
 
 
 def _built(spark, folder) -> tuple[Warehouse, jobs.StarSchema, dict[str, DataFrame]]:
