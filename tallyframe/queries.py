@@ -391,7 +391,6 @@ def category_suggestion(spark, folder):
 
 def build_star_schema(spark, folder):
     wh = _fresh_warehouse(spark, folder)
-    jobs.build_star_schema(wh)
     schema = jobs.build_star_schema(wh)
     parts = [schema.facts[k].select(F.lit(k).alias("fact"), "*") for k in KINDS]
     return parts[0].unionByName(parts[1])

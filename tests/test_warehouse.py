@@ -52,3 +52,16 @@ def test_rejected_write_leaves_tables_unchanged(spark):
         jobs.commit_raw(wh, bad)
     assert wh.location("raw", "expense") == before
     assert wh.table("raw", "expense").count() == 1
+
+
+def test_star_rebuild_replaces_and_repeats(spark):
+    wh = jobs.seed_warehouse(spark, fresh_root(), raw(spark, ["1.00", "2.00", "2.00"]), raw(spark, ["4.00"]))
+    wh.full_refresh("stage", "fact_expense", raw(spark, ["9.00"]).select(
+        "txn_date", F.lit(None).cast("int").alias("payee_id"), F.lit(None).cast("int").alias("category_id"),
+        F.lit(None).cast("int").alias("envelope_id"), "amount"))
+    first = jobs.build_star_schema(wh)
+    once = sorted(tuple(r) for r in first.facts["expense"].collect())
+    second = jobs.build_star_schema(wh)
+    assert sorted(tuple(r) for r in second.facts["expense"].collect()) == once
+    assert len(once) == 3 and Decimal("9.00") not in [r[-1] for r in once]
+    assert sorted(tuple(r) for r in wh.table("stage", "dim_payee").collect()) == [(1, "Shop")]
