@@ -16,6 +16,7 @@ import os
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,7 +160,10 @@ class Warehouse:
         recorded in the same append; a stream uses them to know which of its
         micro-batches are already applied.
         """
-        entries = [self._write_version(layer, name, df) for (layer, name), df in tables.items()]
+        items = list(tables.items())
+        # Independent writes run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(items)))) as pool:
+            entries = list(pool.map(lambda item: self._write_version(item[0][0], item[0][1], item[1]), items))
         version = _version()
         entries += [{"layer": "_markers", "name": m, "object": "marker", "location": None, "definition": None,
                      "version": version} for m in markers]
