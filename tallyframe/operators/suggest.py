@@ -5,12 +5,13 @@ whole (lower-cased, trimmed) and each lower-cased word of the description. It
 is trained on the rows that carry a category, using their primary category as
 the label. Counting is a grouped aggregation, so training scales with the
 table; scoring joins each row's features to the (feature, label) counts and
-keeps only labels that share a feature with the row. A row whose features were
-never seen gets the most frequent label.
+finds the exact argmax without pairing every row with every label.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,35 +43,65 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, labels
 
 
+# Label tables up to this size are read to the driver to find, for each
+# feature count, the best label on prior and length alone.
+MAX_LABELS = 10_000
+
+
 def suggest(model: tuple[DataFrame, DataFrame], rows: DataFrame, ids: list[str]) -> DataFrame:
-    """Best label per row (``ids`` identify a row), with its log score."""
+    """Most likely label per row (``ids`` identify a row), with its log score.
+
+    A label's score is log prior + sum over the row's features of
+    log((n + 1) / (tokens + V)). Features a label never had contribute
+    -log(tokens + V) each, so the score is base(label, k) plus log(n + 1) for
+    the matched features, where k is the row's feature count. The best label
+    is therefore either the best label sharing a feature with the row (scored
+    through the join) or the label with the best base for that k; the second
+    is computed once per k from the label table, so no row meets every label.
+    """
     counts, labels = model
+    labels = labels.checkpoint(eager=True)
     vocabulary = counts.select("feature").distinct().count()
-    total_docs = labels.agg(F.sum("docs")).first()[0] or 0
+    label_rows = labels.collect() if labels.count() <= MAX_LABELS else []
+    total_docs = sum(r["docs"] for r in label_rows) or 1
+    spark = rows.sparkSession
     feats = rows.select(*ids, F.explode(_features(F.col("payee"), F.col("description"))).alias("feature"))
+    n_features = rows.select(*ids, F.size(_features(F.col("payee"), F.col("description"))).alias("_k"))
     scored = feats.join(counts, "feature").join(labels, "label")
     per_label = scored.groupBy(*ids, "label").agg(
         F.sum(F.log(F.col("n") + 1)).alias("_hits"),
         F.first("docs").alias("docs"),
         F.first("tokens").alias("tokens"),
-    )
-    n_features = feats.groupBy(*ids).agg(F.count(F.lit(1)).alias("_k"))
-    per_label = per_label.join(n_features, ids)
+    ).join(n_features, ids)
     score = (
-        F.log(F.col("docs") / F.lit(max(total_docs, 1)))
+        F.log(F.col("docs") / F.lit(total_docs))
         + F.col("_hits")
         - F.col("_k") * F.log(F.col("tokens") + F.lit(vocabulary))
     )
-    best = per_label.groupBy(*ids).agg(
-        F.max_by("label", F.struct(score, F.col("label"))).alias("suggested_category"),
-        F.max(score).alias("score"),
+    matched = per_label.groupBy(*ids).agg(
+        F.max_by(F.struct(score.alias("score"), F.col("label").alias("label")), score).alias("_m")
     )
-    fallback = labels.orderBy(F.col("docs").desc(), F.col("label")).select("label").first()
-    fallback_label = fallback["label"] if fallback else None
-    out = rows.join(best, ids, "left")
-    return out.withColumn(
-        "suggested_category", F.coalesce(F.col("suggested_category"), F.lit(fallback_label))
+    out = n_features.join(matched, ids, "left")
+    if label_rows:
+        kmax = out.agg(F.max("_k")).first()[0] or 0
+        best = []
+        for k in range(kmax + 1):
+            top = max(
+                label_rows,
+                key=lambda r: (math.log(r["docs"] / total_docs) - k * math.log(r["tokens"] + vocabulary), r["label"]),
+            )
+            best.append((k, top["label"], math.log(top["docs"] / total_docs) - k * math.log(top["tokens"] + vocabulary)))
+        base = spark.createDataFrame(best, "_k int, _b_label string, _b_score double")
+        out = out.join(F.broadcast(base), "_k", "left")
+    else:
+        out = out.withColumn("_b_label", F.lit(None).cast("string")).withColumn("_b_score", F.lit(None).cast("double"))
+    use_match = F.col("_m").isNotNull() & (F.col("_b_score").isNull() | (F.col("_m.score") >= F.col("_b_score")))
+    chosen = out.select(
+        *ids,
+        F.when(use_match, F.col("_m.label")).otherwise(F.col("_b_label")).alias("suggested_category"),
+        F.when(use_match, F.col("_m.score")).otherwise(F.col("_b_score")).alias("score"),
     )
+    return rows.join(chosen, ids, "left")
 
 
 def category_suggestion(raw_expense: DataFrame) -> DataFrame:
