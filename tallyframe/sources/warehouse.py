@@ -12,7 +12,6 @@ creating the warehouse again creates nothing twice.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -202,8 +201,3 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         """The current contents, read from the table's present location."""
         return self.spark.read.parquet(self.location(layer, name))
-
-
-def local_root(prefix: str = "warehouse-") -> str:
-    """A fresh local folder, for single-machine sessions."""
-    return os.path.join(tempfile.mkdtemp(prefix=prefix, dir="/tmp"), "warehouse")
