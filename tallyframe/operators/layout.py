@@ -483,6 +483,32 @@ class StatementLayout:
 
     # -- diagnostics -------------------------------------------------------
 
+    @cached_property
+    def page_coverage(self) -> DataFrame:
+        """Per statement: pages, pages with a header, date-shaped words and
+        the rows they became (source_file, pages, pages_with_header,
+        date_words, rows, row_share).
+
+        A falling ``row_share`` across uploads flags a layout the profile no
+        longer reads. Per-page counts come from the page-partitioned words and
+        anchors; only one row per page reaches the per-statement aggregate.
+        """
+        pages = self.words.groupBy(*PAGE).agg(
+            F.count_if(is_date(F.col("text"))).alias("date_words")
+        )
+        headed = self.header_lines.select(*PAGE).distinct().withColumn("has_header", F.lit(1))
+        anchored = self._anchors.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("rows"))
+        per_page = pages.join(headed, PAGE, "left").join(anchored, PAGE, "left")
+        return per_page.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.coalesce(F.sum("has_header"), F.lit(0)).cast("bigint").alias("pages_with_header"),
+            F.sum("date_words").cast("bigint").alias("date_words"),
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        ).withColumn(
+            "row_share",
+            F.when(F.col("date_words") > 0, F.col("rows") / F.col("date_words")),
+        )
+
     @cached_property
     def unextracted_date_words(self) -> DataFrame:
         """Date-shaped words that anchor no transaction, with the reason.

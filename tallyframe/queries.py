@@ -158,6 +158,10 @@ def unextracted_date_words(spark, folder):
     return _layout(spark, folder).unextracted_date_words
 
 
+def statement_page_coverage(spark, folder):
+    return _layout(spark, folder).page_coverage
+
+
 def document_words(spark, folder):
     words, _ = decode_word_dumps(table(spark, folder, "statement_blobs"))
     return words

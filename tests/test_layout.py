@@ -1,5 +1,7 @@
 """Layout reconstruction on a hand-traced statement."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tallyframe.operators.layout import StatementLayout, cell_phrases_expr
@@ -67,3 +69,30 @@ def test_phrases_keep_first_and_join_pieces(spark):
         "w array<struct<column:string, top:double, x0:double, word_seq:int, text:string>>",
     )
     assert df.select(cell_phrases_expr(F.col("w")).alias("c")).first()["c"] == "Еда, Кафе- бар"
+
+
+def test_page_coverage_counts_pages_headers_and_rows(spark):
+    layout, _ = extracted(spark, fx.words() + fx.words(source_file="second.pdf"))
+    got = sorted(tuple(r) for r in layout.page_coverage.collect())
+    assert got == [(f, 3, 2, 6, 4, 4 / 6) for f in ("golden.pdf", "second.pdf")]
+
+
+def test_page_coverage_of_a_statement_without_dates(spark):
+    layout, _ = extracted(spark, [r for r in fx.words() if r[1] == 3 and not r[3][:1].isdigit()])
+    rows = layout.page_coverage.collect()
+    assert [(r.pages, r.pages_with_header, r.date_words, r.rows, r.row_share) for r in rows] == [(1, 0, 0, 0, None)]
+
+
+def test_page_coverage_agrees_with_rows_and_lost_dates(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        words = spark.read.parquet(f"{data_dir}/{folder}/statement_words.parquet")
+        layout = StatementLayout(words)
+        rows = Counter(r.source_file for r in layout.extract_transactions.select("source_file").collect())
+        lost = Counter(r.source_file for r in layout.unextracted_date_words.select("source_file").collect())
+        pages = words.select("source_file", "page").distinct().toPandas().groupby("source_file").size()
+        cov = layout.page_coverage.collect()
+        assert sorted(r.source_file for r in cov) == sorted(pages.index)
+        for r in cov:
+            assert r.pages == pages[r.source_file]
+            assert r.rows == rows[r.source_file]
+            assert r.date_words == rows[r.source_file] + lost[r.source_file]
