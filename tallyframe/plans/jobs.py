@@ -90,16 +90,28 @@ def load_files(
                                                         ["source_file", "table_name"]))
 
 
+def _require_stored_raw(tables: dict[str, DataFrame]) -> None:
+    for kind, df in tables.items():
+        require_contract(df.withColumn("row_seq", F.lit(0)), STORED_RAW, ["row_seq"], f"raw.{kind}")
+
+
+def _publish_raw(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the raw tables once, check the written versions, then switch them together."""
+    kinds = {RAW_TABLES[k]: k for k in tables}
+    locations = warehouse.publish(
+        {RAW_TABLES[k]: df for k, df in tables.items()},
+        check=lambda written: _require_stored_raw({kinds[t]: df for t, df in written.items()}),
+    )
+    return {k: warehouse.spark.read.parquet(locations[RAW_TABLES[k]]) for k in tables}
+
+
 def commit_raw(warehouse: Warehouse | None, result: LoadResult) -> LoadResult:
     """Validate both raw tables and publish them together; return them as stored."""
-    checked = {k: v.checkpoint(eager=True) for k, v in result.tables.items()}
-    for kind, df in checked.items():
-        require_contract(df.withColumn("row_seq", F.lit(0)), STORED_RAW, ["row_seq"], f"raw.{kind}")
     if warehouse is None:
+        checked = {k: v.checkpoint(eager=True) for k, v in result.tables.items()}
+        _require_stored_raw(checked)
         return LoadResult(tables=checked, report=result.report)
-    locations = warehouse.publish({RAW_TABLES[k]: v for k, v in checked.items()})
-    stored = {k: warehouse.spark.read.parquet(locations[RAW_TABLES[k]]) for k in KINDS}
-    return LoadResult(tables=stored, report=result.report)
+    return LoadResult(tables=_publish_raw(warehouse, result.tables), report=result.report)
 
 
 def reload_parsed_batches(
@@ -205,11 +217,8 @@ def ingest_latest_statement(
     result = load_files(initial, conformed, files, load_time)
     loaded = result.report.filter(F.col("status") == "loaded")
     kinds = [r["table_name"] for r in loaded.select("table_name").collect()]
-    checked = {k: result.tables[k].checkpoint(eager=True) for k in kinds}
-    for kind, df in checked.items():
-        require_contract(df.withColumn("row_seq", F.lit(0)), STORED_RAW, ["row_seq"], f"raw.{kind}")
-    if checked:
-        warehouse.publish({RAW_TABLES[k]: v for k, v in checked.items()})
+    if kinds:
+        _publish_raw(warehouse, {k: result.tables[k] for k in kinds})
     return loaded.select("table_name", "source_file", "rows_written")
 
 
@@ -239,12 +248,15 @@ def build_star_schema(warehouse: Warehouse) -> StarSchema:
     for d, df in dims.items():
         require_contract(df.withColumn("row_seq", F.lit(0)), DIMENSION_CONTRACTS[d], [f"{d}_id", "row_seq"],
                          f"stage.dim_{d}")
-    facts = {k: v.checkpoint(eager=True) for k, v in schema.facts.items()}
-    for k, df in facts.items():
-        require_contract(df.withColumn("row_seq", F.lit(0)), STORED_FACT, ["row_seq"], f"stage.fact_{k}")
     tables = {("stage", f"dim_{d}"): df for d, df in dims.items()}
-    tables.update({FACT_TABLES[k]: df for k, df in facts.items()})
-    locations = warehouse.publish(tables)
+    tables.update({FACT_TABLES[k]: df for k, df in schema.facts.items()})
+
+    def check_facts(written: dict[tuple[str, str], DataFrame]) -> None:
+        for k in KINDS:
+            df = written[FACT_TABLES[k]].withColumn("row_seq", F.lit(0))
+            require_contract(df, STORED_FACT, ["row_seq"], f"stage.fact_{k}")
+
+    locations = warehouse.publish(tables, check=check_facts)
     spark = warehouse.spark
     stored_dims = star.Dimensions(
         sizes=schema.dims.sizes,

@@ -15,6 +15,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,19 +151,28 @@ class Warehouse:
     # -- writes ----------------------------------------------------------------
 
     def publish(
-        self, tables: dict[tuple[str, str], DataFrame], markers: tuple[str, ...] = ()
+        self,
+        tables: dict[tuple[str, str], DataFrame],
+        markers: tuple[str, ...] = (),
+        check: Callable[[dict[tuple[str, str], DataFrame]], None] | None = None,
     ) -> dict[tuple[str, str], str]:
         """Replace the contents of several tables together.
 
         All new versions are written first; one log append then switches them
-        at once, so either every table changes or none does. ``markers`` are
-        recorded in the same append; a stream uses them to know which of its
-        micro-batches are already applied.
+        at once, so either every table changes or none does. ``check``, when
+        given, receives the written versions as read back from storage before
+        the switch and raises to reject them: every table then keeps its
+        current contents and the written versions stay unreferenced. Checking
+        the written files rather than the plan computes each table once.
+        ``markers`` are recorded in the same append; a stream uses them to know
+        which of its micro-batches are already applied.
         """
         items = list(tables.items())
         # Independent writes run as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(items)))) as pool:
             entries = list(pool.map(lambda item: self._write_version(item[0][0], item[0][1], item[1]), items))
+        if check is not None:
+            check({(e["layer"], e["name"]): self.spark.read.parquet(e["location"]) for e in entries})
         version = _version()
         entries += [{"layer": "_markers", "name": m, "object": "marker", "location": None, "definition": None,
                      "version": version} for m in markers]

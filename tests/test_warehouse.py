@@ -65,3 +65,21 @@ def test_star_rebuild_replaces_and_repeats(spark):
     assert sorted(tuple(r) for r in second.facts["expense"].collect()) == once
     assert len(once) == 3 and Decimal("9.00") not in [r[-1] for r in once]
     assert sorted(tuple(r) for r in wh.table("stage", "dim_payee").collect()) == [(1, "Shop")]
+
+
+def test_check_sees_written_rows_and_can_refuse_the_switch(spark):
+    wh = jobs.seed_warehouse(spark, fresh_root(), raw(spark, ["1.00"]), raw(spark, []))
+    before = {t: wh.location("raw", t) for t in ("expense", "income")}
+    log_rows = spark.read.parquet(wh.log_path).count()
+    seen = {}
+
+    def refuse(written):
+        seen.update({name: df.count() for (_, name), df in written.items()})
+        raise ValueError("refused")
+
+    with pytest.raises(ValueError):
+        wh.publish({("raw", "expense"): raw(spark, ["2.00", "3.00"]), ("raw", "income"): raw(spark, ["4.00"])},
+                   check=refuse)
+    assert seen == {"expense": 2, "income": 1}
+    assert {t: wh.location("raw", t) for t in ("expense", "income")} == before
+    assert spark.read.parquet(wh.log_path).count() == log_rows
