@@ -13,7 +13,8 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["extract_transactions", "unextracted_date_words", "nearest_anchor",
-                                  "assign_columns", "block_body", "cell_phrases"])
+                                  "assign_columns", "block_body", "cell_phrases",
+                                  "statement_page_coverage"])
 def test_layout_plans_have_no_python_or_pairwise_joins(spark, data_dir, name):
     plan = plan_of(getattr(q, name)(spark, f"{data_dir}/sf0.001"))
     assert not [f for f in FORBIDDEN if f in plan]
