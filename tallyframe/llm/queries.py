@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.chat import format_conversations
 from tallyframe.llm.decontamination import find_benchmark_passages
+from tallyframe.llm.language_model import score_texts, train_language_model
+from tallyframe.llm.licenses import find_licenses
+from tallyframe.llm.packing import pack_documents, word_lengths
 from tallyframe.llm.personal_data import CHECKED, find_personal_data
+from tallyframe.llm.quality_model import score_quality
 from tallyframe.llm.quality_rules import BASE, mask, passes, rule_ledger
+from tallyframe.llm.similarity_join import similar_documents
+from tallyframe.llm.token_counts import count_tokens, read_vocabulary
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,6 +42,11 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("failures").bitwiseAND(F.lit(mask(BASE))) != 0).alias("base_failed"), passes().alias("kept"), "failures")
 
 
+def _fold(folds: int = 5) -> Column:
+    """A fixed part of the documents for each remainder."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _kind_is(kind: str) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == kind
 
@@ -48,3 +61,45 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [F.size(F.filter("base", _kind_is(k))).cast("long").alias(f"n_{k}") for k in CHECKED]
     return found.select("doc_id", *counts, F.sha2(_span_list(F.col("base")), 256).alias("base_sha256"),
                         _span_list(F.concat("base", "added")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of each document under a model counted on four fifths of them."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", F.coalesce(_fold() == 1, F.lit(False)).alias("held_out"), "text")
+    model = train_language_model(documents.where(~F.col("held_out")))
+    return score_texts(documents, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similarity_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class of near copies of each document, and how many documents it is similar to."""
+    return similar_documents(_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of good quality of each document; a fifth of the labels is held out."""
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality")
+    scores = score_quality(_table(spark, sf_dir, "documents"), labels.where(_fold() != 0))
+    return scores.select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that documents are or declare."""
+    return find_licenses(_table(spark, sf_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and tokens of each document, with the vocabulary in the folder that TOKENIZER_DIR names."""
+    vocab = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(_table(spark, sf_dir, "documents"), vocab)
+
+
+def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Length bucket and batch of each document."""
+    return pack_documents(word_lengths(_table(spark, sf_dir, "documents")))
+
+
+def chat_format(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conversations with their roles repaired, as text."""
+    return format_conversations(_table(spark, sf_dir, "conversations"))
