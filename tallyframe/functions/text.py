@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 KRA = "ĸ"
 NBSP = " "
 # Two ASCII digits, a dot, two digits, a dot and four digits.
-DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 # A number after the rouble sign split: digits with at most one dot.
-NUMBER_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 RUBLE = "₽"
 
 

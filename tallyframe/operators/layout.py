@@ -128,20 +128,31 @@ class StatementLayout:
     # -- words and lines --------------------------------------------------
 
     @cached_property
-    def words(self) -> DataFrame:
-        """Words partitioned by page, copies dropped, with matching form and line."""
-        return self._shared(
+    def marked_words(self) -> DataFrame:
+        """Words as read, with matching form and line."""
+        return (
             self._words.select("source_file", "page", "word_seq", "text", "x0", "top")
-            .repartition(*PAGE)
-            .dropDuplicates(["source_file", "page", "word_seq"])
             .withColumn("norm", normalize_tokens("text"))
             .withColumn("line_top", F.bround("top", 0).cast("bigint"))
         )
 
+    @cached_property
+    def words(self) -> DataFrame:
+        """Marked words partitioned by page, for the steps that join them."""
+        return self._shared(self.marked_words.repartition(*PAGE))
+
     @cached_property
     def lines(self) -> DataFrame:
+        return self._lines_of(self.words)
+
+    @cached_property
+    def scanned_lines(self) -> DataFrame:
+        """The same lines, combined on the way from the scan, for queries that need nothing else."""
+        return self._lines_of(self.marked_words)
+
+    def _lines_of(self, words: DataFrame) -> DataFrame:
         p = self.profile
-        lines = self.words.groupBy(*PAGE, "line_top").agg(
+        lines = words.groupBy(*PAGE, "line_top").agg(
             F.array_sort(F.collect_set("norm")).alias("tokens"),
             F.count(F.lit(1)).cast("int").alias("n_words"),
             F.min_by("top", "word_seq").alias("first_top"),
@@ -168,21 +179,21 @@ class StatementLayout:
 
     @cached_property
     def word_lines(self) -> DataFrame:
-        return self.lines.select(*PAGE, "line_top", "tokens", "n_words", "first_top")
+        return self.scanned_lines.select(*PAGE, "line_top", "tokens", "n_words", "first_top")
 
     @cached_property
     def header_lines(self) -> DataFrame:
-        return self.lines.filter("is_header").select(*PAGE, "line_top", F.col("left_top").alias("header_top"))
+        return self.scanned_lines.filter("is_header").select(*PAGE, "line_top", F.col("left_top").alias("header_top"))
 
     @cached_property
     def section_titles(self) -> DataFrame:
-        return self.lines.filter(F.col("title_kind").isNotNull()).select(
+        return self.scanned_lines.filter(F.col("title_kind").isNotNull()).select(
             *PAGE, "line_top", F.col("first_top").alias("title_top"), F.col("title_kind").alias("kind")
         )
 
     @cached_property
     def totals_markers(self) -> DataFrame:
-        return self.words.filter(F.col("norm") == F.lit(self.profile.totals_token)).select(
+        return self.marked_words.filter(F.col("norm") == F.lit(self.profile.totals_token)).select(
             *PAGE, "word_seq", "top"
         )
 
@@ -496,7 +507,7 @@ class StatementLayout:
         pages = self.words.groupBy(*PAGE).agg(
             F.count_if(is_date(F.col("text"))).alias("date_words")
         )
-        headed = self.header_lines.select(*PAGE).distinct().withColumn("has_header", F.lit(1))
+        headed = self.lines.filter("is_header").select(*PAGE).distinct().withColumn("has_header", F.lit(1))
         anchored = self._anchors.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("rows"))
         per_page = pages.join(headed, PAGE, "left").join(anchored, PAGE, "left")
         return per_page.groupBy("source_file").agg(
@@ -524,7 +535,7 @@ class StatementLayout:
         dated = self.words.filter(is_date(F.col("text"))).select(*PAGE, "word_seq", "text", "top")
         anchors = self._anchors.select(*PAGE, "word_seq")
         lost = dated.join(anchors, [*PAGE, "word_seq"], "left_anti")
-        pages = self.header_lines.select(*PAGE).distinct().withColumn("has_header", F.lit(True))
+        pages = self.lines.filter("is_header").select(*PAGE).distinct().withColumn("has_header", F.lit(True))
         blocks = self.headers.select(
             *PAGE, F.col("header_top").alias("b_top"), F.col("lower").alias("b_lower"),
             F.col("kind").alias("b_kind"),

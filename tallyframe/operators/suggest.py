@@ -1,6 +1,6 @@
 """Category suggestions for raw rows that were loaded without a category.
 
-A multinomial naive Bayes model over two kinds of features: the payee as a
+A naive Bayes model over two kinds of features: the payee as a
 whole (lower-cased, trimmed) and each lower-cased word of the description. It
 is trained on the rows that carry a category, using their primary category as
 the label. Counting is a grouped aggregation, so training scales with the
@@ -29,7 +29,7 @@ def _features(payee: Column, description: Column) -> Column:
 
 
 def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(feature, label, n) counts and (label, docs, tokens) totals."""
+    """(feature, label, n) counts and (label, docs) totals."""
     rows = labelled.select(
         primary_category(F.col("category")).alias("label"),
         _features(F.col("payee"), F.col("description")).alias("features"),
@@ -37,71 +37,44 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = rows.select("label", F.explode("features").alias("feature")).groupBy("feature", "label").agg(
         F.count(F.lit(1)).alias("n")
     )
-    labels = rows.groupBy("label").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum(F.size("features")).alias("tokens")
-    )
-    return counts, labels
+    return counts, rows.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
 
 
-# Label tables up to this size are read to the driver to find, for each
-# feature count, the best label on prior and length alone.
-MAX_LABELS = 10_000
+# So many rows of the overall mix of labels are added to what was seen of a feature.
+MIXED_ROWS = 100
 
 
 def suggest(model: tuple[DataFrame, DataFrame], rows: DataFrame, ids: list[str]) -> DataFrame:
     """Most likely label per row (``ids`` identify a row), with its log score.
 
-    A label's score is log prior + sum over the row's features of
-    log((n + 1) / (tokens + V)). Features a label never had contribute
-    -log(tokens + V) each, so the score is base(label, k) plus log(n + 1) for
-    the matched features, where k is the row's feature count. The best label
-    is therefore either the best label sharing a feature with the row (scored
-    through the join) or the label with the best base for that k; the second
-    is computed once per k from the label table, so no row meets every label.
+    A label scores log(share) plus, for each feature of the row, the log of how
+    much more often the label comes with that feature than overall. The mix
+    keeps rare features from outweighing the shares. Labels that never came with
+    a feature all lose the same, so only labels met through the join and the
+    commonest label can win. Rows with the same features are scored once.
     """
     counts, labels = model
     labels = labels.checkpoint(eager=True)
-    vocabulary = counts.select("feature").distinct().count()
-    label_rows = labels.collect() if labels.count() <= MAX_LABELS else []
-    total_docs = sum(r["docs"] for r in label_rows) or 1
-    spark = rows.sparkSession
-    feats = rows.select(*ids, F.explode(_features(F.col("payee"), F.col("description"))).alias("feature"))
-    n_features = rows.select(*ids, F.size(_features(F.col("payee"), F.col("description"))).alias("_k"))
-    scored = feats.join(counts, "feature").join(labels, "label")
-    per_label = scored.groupBy(*ids, "label").agg(
-        F.sum(F.log(F.col("n") + 1)).alias("_hits"),
-        F.first("docs").alias("docs"),
-        F.first("tokens").alias("tokens"),
-    ).join(n_features, ids)
-    score = (
-        F.log(F.col("docs") / F.lit(total_docs))
-        + F.col("_hits")
-        - F.col("_k") * F.log(F.col("tokens") + F.lit(vocabulary))
-    )
-    matched = per_label.groupBy(*ids).agg(
-        F.max_by(F.struct(score.alias("score"), F.col("label").alias("label")), score).alias("_m")
-    )
-    out = n_features.join(matched, ids, "left")
-    if label_rows:
-        kmax = out.agg(F.max("_k")).first()[0] or 0
-        best = []
-        for k in range(kmax + 1):
-            top = max(
-                label_rows,
-                key=lambda r: (math.log(r["docs"] / total_docs) - k * math.log(r["tokens"] + vocabulary), r["label"]),
-            )
-            best.append((k, top["label"], math.log(top["docs"] / total_docs) - k * math.log(top["tokens"] + vocabulary)))
-        base = spark.createDataFrame(best, "_k int, _b_label string, _b_score double")
-        out = out.join(F.broadcast(base), "_k", "left")
-    else:
-        out = out.withColumn("_b_label", F.lit(None).cast("string")).withColumn("_b_score", F.lit(None).cast("double"))
-    use_match = F.col("_m").isNotNull() & (F.col("_b_score").isNull() | (F.col("_m.score") >= F.col("_b_score")))
-    chosen = out.select(
-        *ids,
-        F.when(use_match, F.col("_m.label")).otherwise(F.col("_b_label")).alias("suggested_category"),
-        F.when(use_match, F.col("_m.score")).otherwise(F.col("_b_score")).alias("score"),
-    )
-    return rows.join(chosen, ids, "left")
+    total_docs = labels.agg(F.sum("docs")).first()[0] or 1
+    top = labels.orderBy(F.col("docs").desc(), "label").first()
+    share = F.col("docs") / F.lit(total_docs)
+    lifts = counts.join(labels, "label").select(
+        "feature", "label", share.alias("share"), F.log(1 + F.col("n") / share / MIXED_ROWS).alias("lift"))
+    seen = counts.groupBy("feature").agg(F.sum("n").alias("seen"))
+    told = rows.withColumn("_features", F.array_sort(_features(F.col("payee"), F.col("description"))))
+    sets = told.select("_features").distinct()
+    feats = sets.select("_features", F.explode("_features").alias("feature"))
+    loss = feats.join(seen, "feature").groupBy("_features").agg(F.sum(F.log(1 + F.col("seen") / MIXED_ROWS)).alias("_loss"))
+    best = feats.join(lifts, "feature").groupBy("_features", "label").agg(
+        (F.log(F.first("share")) + F.sum("lift")).alias("score")).groupBy("_features").agg(
+        F.max(F.struct("score", "label")).alias("_m"))
+    common = F.struct(F.lit(math.log(top["docs"] / total_docs) if top else None).cast("double").alias("score"),
+                      F.lit(top["label"] if top else None).cast("string").alias("label"))
+    chosen = F.when(F.col("_m.score") >= common["score"], F.col("_m")).otherwise(common)
+    scored = sets.join(best, "_features", "left").join(loss, "_features", "left").select(
+        "_features", chosen["label"].alias("suggested_category"),
+        (chosen["score"] - F.coalesce("_loss", F.lit(0.0))).alias("score"))
+    return told.join(scored, "_features", "left").drop("_features")
 
 
 def category_suggestion(raw_expense: DataFrame) -> DataFrame:

@@ -95,12 +95,23 @@ def _require_stored_raw(tables: dict[str, DataFrame]) -> None:
         require_contract(df.withColumn("row_seq", F.lit(0)), STORED_RAW, ["row_seq"], f"raw.{kind}")
 
 
-def _publish_raw(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+#: Files that loads refused, with table and reason; every load adds to it in the switch that stores its rows.
+REFUSED_FILES = ("raw", "refused_files")
+
+
+def with_refused(warehouse: Warehouse, report: DataFrame) -> dict[tuple[str, str], DataFrame]:
+    """The table of refused files with those of a load report."""
+    new = report.filter(F.col("status") == "rejected")
+    earlier = warehouse.table(*REFUSED_FILES) if warehouse.has_table(*REFUSED_FILES) else None
+    return {REFUSED_FILES: new if earlier is None else earlier.unionByName(new)}
+
+
+def _publish_raw(warehouse: Warehouse, tables: dict[str, DataFrame], report: DataFrame) -> dict[str, DataFrame]:
     """Write the raw tables once, check the written versions, then switch them together."""
     kinds = {RAW_TABLES[k]: k for k in tables}
     locations = warehouse.publish(
-        {RAW_TABLES[k]: df for k, df in tables.items()},
-        check=lambda written: _require_stored_raw({kinds[t]: df for t, df in written.items()}),
+        {RAW_TABLES[k]: df for k, df in tables.items()} | with_refused(warehouse, report),
+        check=lambda written: _require_stored_raw({kinds[t]: df for t, df in written.items() if t in kinds}),
     )
     return {k: warehouse.spark.read.parquet(locations[RAW_TABLES[k]]) for k in tables}
 
@@ -111,7 +122,8 @@ def commit_raw(warehouse: Warehouse | None, result: LoadResult) -> LoadResult:
         checked = {k: v.checkpoint(eager=True) for k, v in result.tables.items()}
         _require_stored_raw(checked)
         return LoadResult(tables=checked, report=result.report)
-    return LoadResult(tables=_publish_raw(warehouse, result.tables), report=result.report)
+    report = result.report.checkpoint(eager=True)
+    return LoadResult(tables=_publish_raw(warehouse, result.tables, report), report=report)
 
 
 def reload_parsed_batches(
@@ -218,7 +230,7 @@ def ingest_latest_statement(
     loaded = result.report.filter(F.col("status") == "loaded")
     kinds = [r["table_name"] for r in loaded.select("table_name").collect()]
     if kinds:
-        _publish_raw(warehouse, {k: result.tables[k] for k in kinds})
+        _publish_raw(warehouse, {k: result.tables[k] for k in kinds}, result.report)
     return loaded.select("table_name", "source_file", "rows_written")
 
 
@@ -277,7 +289,7 @@ def build_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the daily expense, monthly expense and monthly income views."""
     for name, sql in MART_VIEWS.items():
         warehouse.publish_view("datamarts", name, sql)
-    return {name: warehouse.spark.table(f"datamarts.{name}") for name in MART_VIEWS}
+    return {name: warehouse.read("datamarts", name) for name in MART_VIEWS}
 
 
 def marts_union(views: dict[str, DataFrame]) -> DataFrame:
@@ -311,7 +323,3 @@ def raw_month_totals(tables: dict[str, DataFrame]) -> DataFrame:
         for k in KINDS
     ]
     return parts[0].unionByName(parts[1])
-
-
-def distinct_key_count(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_KEY).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import text
-from tallyframe.operators import load, marts, quality, star, suggest
+from tallyframe.operators import aliases, load, marts, quality, star, suggest
 from tallyframe.operators.layout import StatementLayout
 from tallyframe.plans import jobs
 from tallyframe.schemas import KINDS, RAW_COLUMNS, RAW_KEY
@@ -423,23 +423,21 @@ def publish_view(spark, folder):
     wh = _fresh_warehouse(spark, folder)
     jobs.build_star_schema(wh)
     wh.publish_view("datamarts", "expense_month", jobs.MART_VIEWS["expense_month"])
-    return spark.table("datamarts.expense_month")
+    return wh.read("datamarts", "expense_month")
 
 
 def warehouse_reattach(spark, folder):
     root = scratch_folder(spark, "warehouse")
     raw = _raw(spark, folder)
     jobs.seed_warehouse(spark, root, raw["expense"], raw["income"])
-    for name in ("expense", "income"):
-        spark.sql(f"DROP TABLE IF EXISTS raw.{name}")
-    wh = Warehouse(spark, root).create().create()
+    # A session of its own knows only the folder.
+    wh = Warehouse(spark.newSession(), root).create()
     parts = [
-        spark.table(f"raw.{name}").agg(
+        spark.table(wh.full_name("raw", name)).agg(
             F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(22,2)").alias("amount_total")
         ).select(F.lit(f"raw.{name}").alias("table_name"), "row_count", "amount_total")
         for name in ("expense", "income")
     ]
-    assert wh.root == root
     return parts[0].unionByName(parts[1])
 
 
@@ -510,7 +508,7 @@ def statements_to_month_spend(spark, folder):
 
 def _stream_of(spark, folder, name):
     schema = table(spark, folder, name).schema
-    return streams.file_stream(spark, folder, schema, pattern=f"{name}.parquet")
+    return streams.file_stream(spark, f"{folder}/{name}.parquet", schema)
 
 
 def _run_twice(start):
@@ -550,3 +548,11 @@ def late_rows_month_stream(spark, folder):
     source = _stream_of(spark, folder, "parsed_rows")
     _run_twice(lambda: streams.month_totals_with_lateness(source, wh, checkpoint))
     return streams.month_totals_view(wh)
+
+
+# -- payees ----------------------------------------------------------------------
+
+
+def payee_alias_groups(spark, folder):
+    parts = [table(spark, folder, name).select("payee") for name in ("raw_expense", "raw_income", "manual_entries")]
+    return aliases.payee_alias_groups(parts[0].unionAll(parts[1]).unionAll(parts[2]))

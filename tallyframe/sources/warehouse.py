@@ -12,9 +12,11 @@ creating the warehouse again creates nothing twice.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
+import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -79,23 +81,35 @@ def _version() -> str:
 
 
 class Warehouse:
-    """Layered catalog tables under ``root``."""
+    """Layered catalog tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each warehouse has databases of its own, named after the layer and
+    ``namespace``, so several can be open in one session. The default namespace
+    follows from the root; a new session that knows the root finds the same names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.namespace = f"{zlib.crc32(self.root.encode()):08x}" if namespace is None else namespace
         self.log_path = f"{self.root}/_locations"
 
+    def full_name(self, layer: str, name: str) -> str:
+        """Catalog name of a table or view."""
+        return f"{'_'.join(filter(None, (layer, self.namespace)))}.{name}"
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A table or view by its catalog name."""
+        return self.spark.table(self.full_name(layer, name))
+
     # -- catalog ---------------------------------------------------------------
 
     def create(self) -> "Warehouse":
         """Create the layers and the seven tables if missing, and re-register
         every table and view recorded under the root. Idempotent."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        current = {
-            (r["layer"], r["name"]): r for r in self._current_entries() if r["object"] in ("table", "view")
-        }
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.full_name(layer, '').rstrip('.')}")
+        current = {(r["layer"], r["name"]): r for r in self._current_entries()}
         missing = [k for k in TABLE_SCHEMAS if k not in current]
         if missing:
             entries = [self._write_version(layer, name, self._empty(layer, name)) for layer, name in missing]
@@ -109,13 +123,20 @@ class Warehouse:
     def _empty(self, layer: str, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLE_SCHEMAS[(layer, name)])
 
-    def _current_entries(self) -> list:
+    def _log(self) -> DataFrame:
+        """Every recorded switch; none for a new warehouse."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except Exception as err:  # a missing log folder means a new warehouse
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
+
+    def _current_entries(self, layer: str | None = None, name: str | None = None) -> list[dict]:
+        """The newest entry of each table and view, or of one."""
+        log = self._log().filter(F.col("object").isin("table", "view"))
+        if name is not None:
+            log = log.filter((F.col("layer") == layer) & (F.col("name") == name))
         latest = log.groupBy("layer", "name").agg(F.max_by(F.struct(*log.columns), "version").alias("e"))
         return [r["e"].asDict() for r in latest.collect()]
 
@@ -126,9 +147,10 @@ class Warehouse:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def _register(self, entry: dict) -> None:
-        full = f"{entry['layer']}.{entry['name']}"
+        full = self.full_name(entry["layer"], entry["name"])
         if entry["object"] == "view":
-            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS {entry['definition']}")
+            sql = re.sub(rf"\b({'|'.join(LAYERS)})\.(\w+)", lambda m: self.full_name(m[1], m[2]), entry["definition"])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS {sql}")
             return
         location = entry["location"]
         if self.spark.catalog.tableExists(full):
@@ -187,26 +209,29 @@ class Warehouse:
         return self.publish({(layer, name): df})[(layer, name)]
 
     def publish_view(self, layer: str, name: str, sql: str) -> None:
-        """Create or replace a live view; it reads the current tables on every query."""
+        """Create or replace a live view; it reads the current tables on every query.
+
+        ``sql`` names this warehouse's tables by layer, such as ``stage.fact_expense``.
+        """
         entry = {"layer": layer, "name": name, "object": "view", "location": None, "definition": sql,
                  "version": _version()}
         self._record([entry])
         self._register(entry)
 
     def has_marker(self, name: str) -> bool:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception as err:  # a missing log folder means a new warehouse
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return False
-            raise
-        return not log.filter((F.col("layer") == "_markers") & (F.col("name") == name)).isEmpty()
+        return not self._log().filter((F.col("layer") == "_markers") & (F.col("name") == name)).isEmpty()
 
     # -- reads -----------------------------------------------------------------
 
+    def has_table(self, layer: str, name: str) -> bool:
+        return bool(self._current_entries(layer, name))
+
     def location(self, layer: str, name: str) -> str:
-        desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").filter("col_name = 'Location'").first()
-        return desc["data_type"]
+        """Folder of a table's newest version, by this warehouse's own log."""
+        found = self._current_entries(layer, name)
+        if not found:
+            raise ValueError(f"{self.root} has no table {layer}.{name}")
+        return found[0]["location"]
 
     def table(self, layer: str, name: str) -> DataFrame:
         """The current contents, read from the table's present location."""

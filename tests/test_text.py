@@ -76,3 +76,10 @@ def test_parse_dates(spark, value, is_date, expected):
 @pytest.mark.parametrize("value,expected", [("a, b", "a"), ("a,b", "a,b"), ("", ""), (None, None)])
 def test_primary_category(spark, value, expected):
     assert one(spark, text.primary_category, value) == expected
+
+
+def test_trailing_newline_is_neither_date_nor_amount(spark):
+    row = spark.createDataFrame([("01.01.2024\n", "12\n")], "d string, a string").select(
+        text.parse_dates("d").alias("d"), text.parse_amounts("a").alias("a")).first()
+    assert row["a"] is None
+    assert row["d"] is None

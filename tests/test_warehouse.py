@@ -30,24 +30,24 @@ def test_view_follows_fact_rebuilds(spark):
     assert views["expense_month"].first()["amount"] == Decimal("3.00")
     wh.publish({("raw", "expense"): raw(spark, ["5.00", "6.00"])})
     jobs.build_star_schema(wh)
-    assert spark.table("datamarts.expense_month").first()["amount"] == Decimal("11.00")
+    assert wh.read("datamarts", "expense_month").first()["amount"] == Decimal("11.00")
 
 
 def test_reattach_creates_nothing_twice(spark):
     root = fresh_root()
-    jobs.seed_warehouse(spark, root, raw(spark, ["1.00"]), raw(spark, ["2.00"]))
-    spark.sql("DROP TABLE IF EXISTS raw.expense")
+    wh = jobs.seed_warehouse(spark, root, raw(spark, ["1.00"]), raw(spark, ["2.00"]))
+    spark.sql(f"DROP TABLE IF EXISTS {wh.full_name('raw', 'expense')}")
     wh = Warehouse(spark, root).create()
     log_rows = spark.read.parquet(wh.log_path).count()
     Warehouse(spark, root).create()
     assert spark.read.parquet(wh.log_path).count() == log_rows
-    assert spark.table("raw.expense").agg(F.sum("amount")).first()[0] == Decimal("1.00")
+    assert wh.read("raw", "expense").agg(F.sum("amount")).first()[0] == Decimal("1.00")
 
 
 def test_rejected_write_leaves_tables_unchanged(spark):
     wh = jobs.seed_warehouse(spark, fresh_root(), raw(spark, ["1.00"]), raw(spark, []))
     before = wh.location("raw", "expense")
-    bad = jobs.LoadResult(tables={"expense": raw(spark, ["1.00", "1.00"]), "income": raw(spark, [])}, report=None)
+    bad = jobs.LoadResult(tables={"expense": raw(spark, ["1.00", "1.00"]), "income": raw(spark, [])}, report=spark.createDataFrame([], "status string"))
     with pytest.raises(ValueError):
         jobs.commit_raw(wh, bad)
     assert wh.location("raw", "expense") == before
@@ -83,3 +83,14 @@ def test_check_sees_written_rows_and_can_refuse_the_switch(spark):
     assert seen == {"expense": 2, "income": 1}
     assert {t: wh.location("raw", t) for t in ("expense", "income")} == before
     assert spark.read.parquet(wh.log_path).count() == log_rows
+
+
+def test_two_warehouses_keep_their_own_tables_and_views(spark):
+    first = jobs.seed_warehouse(spark, fresh_root(), raw(spark, ["1.00", "2.00"]), raw(spark, []))
+    second = jobs.seed_warehouse(spark, fresh_root(), raw(spark, ["5.00", "6.00"]), raw(spark, []))
+    for wh in (first, second):
+        jobs.build_star_schema(wh)
+        jobs.build_marts(wh)
+    for wh, total in ((first, "3.00"), (second, "11.00")):
+        assert wh.table("raw", "expense").agg(F.sum("amount")).first()[0] == Decimal(total)
+        assert wh.read("datamarts", "expense_month").first()["amount"] == Decimal(total)
