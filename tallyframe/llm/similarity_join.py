@@ -28,6 +28,8 @@ MAX_HASHES = 128
 PAIR_BUCKET, BLOCK = 16, 1500
 #: Up to this many ids are broadcast, about 50 MB.
 BROADCAST_IDS = 1_000_000
+#: Texts that make up more than one part in so many of all rows are broadcast; there are fewer of them than this.
+COMMON_TEXTS = 1000
 
 
 def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[int, int]:
@@ -198,10 +200,19 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, gram:
     told = nodes.drop("bands").join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = told.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     told = told.join(classes, "root").select(
-        "node", "class_id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
-    return signed.join(told, "node", "left").select(
+        "node", "copies", "class_id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).cast("long").alias("n_links")).checkpoint()
+    return _classed(signed.select("doc_id", "node"), told)
+
+
+def _classed(rows: DataFrame, told: DataFrame) -> DataFrame:
+    """The class of every row. Texts with very many copies are looked up in place, so that no task receives all copies of one."""
+    common = told.where(F.col("copies") > rows.count() / COMMON_TEXTS).drop("copies")
+    met = rows.join(F.broadcast(common), "node", "left")
+    done = F.col("node").isNull() | F.col("n_links").isNotNull()
+    others = met.where(~done).select("doc_id", "node").join(told.drop("copies"), "node")
+    return met.where(done).unionByName(others).select(
         "doc_id", F.col("node").alias("text_node"), F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(
-            F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+            F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
 
 
 def _pair_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
