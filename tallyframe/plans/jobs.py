@@ -9,6 +9,7 @@ on the driver; only file names and counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,12 +192,14 @@ def ingest_documents(
     load_time: Column,
     warehouse: Warehouse | None = None,
     profile: LayoutProfile = DEFAULT_PROFILE,
+    decode: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = decode_word_dumps,
 ) -> tuple[LoadResult, DataFrame]:
     """Decode documents, rebuild their rows and load them in upload order.
 
+    decode turns documents into words and undecodable documents; ``decode_pdf_documents`` reads PDF files.
     Returns the load result and the undecodable documents; those load nothing.
     """
-    words, undecodable = decode_word_dumps(documents)
+    words, undecodable = decode(documents)
     undecodable = undecodable.checkpoint(eager=True)
     rows = statement_rows(listing, words, profile).checkpoint(eager=True)
     result = load_files(initial, conform_raw(rows), listed_files(listing), load_time, refused=undecodable)

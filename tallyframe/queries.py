@@ -163,7 +163,10 @@ def statement_page_coverage(spark, folder):
 
 
 def document_words(spark, folder):
-    words, _ = decode_word_dumps(table(spark, folder, "statement_blobs"))
+    """Words of all documents; those that cannot be decoded are listed in a warehouse table."""
+    words, undecodable = decode_word_dumps(table(spark, folder, "statement_blobs"))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
+    warehouse.publish({("raw", "undecodable_documents"): undecodable})
     return words
 
 
@@ -542,10 +545,10 @@ def parsed_batch_stream_upsert(spark, folder):
     return jobs.LoadResult(tables={k: wh.table(*jobs.RAW_TABLES[k]) for k in KINDS}, report=None).union()
 
 
-def late_rows_month_stream(spark, folder):
+def late_rows_month_totals(spark, source):
+    """Monthly totals of a stream of parsed rows, with rows that came after their month was closed."""
     wh = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
     checkpoint = scratch_folder(spark, "stream")
-    source = _stream_of(spark, folder, "parsed_rows")
     _run_twice(lambda: streams.month_totals_with_lateness(source, wh, checkpoint))
     return streams.month_totals_view(wh)
 

@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A word dump: {"pages": [{"page": n, "words": [[text, x0, top], ...]}]}.
-WORD_DUMP_SCHEMA = "pages array<struct<page:int, words:array<array<string>>>>"
+# A word dump: {"pages": [{"page": n, "words": [[text, x0, top], ...]}]}. Variants keep text and numbers apart.
+WORD_DUMP_SCHEMA = "pages array<struct<page:int, words:array<array<variant>>>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def qualified_root(root: str) -> str:
@@ -85,19 +86,22 @@ def decode_word_dumps(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     runs in the JVM next to the scan.
     """
     text = F.col("content").cast("string")
+    # The parser stops after the first whole value. A field behind the dump is reached only if nothing else follows it.
+    size = F.octet_length("content").cast("string")
+    framed = F.concat(F.lit('{"dump":'), text, F.lit(',"size":'), size, F.lit("}"))
     parsed = documents.select(
         "source_file",
         F.is_valid_utf8(text).alias("_utf8"),
-        F.from_json(text, WORD_DUMP_SCHEMA).alias("_doc"),
-    )
+        F.from_json(framed, f"dump struct<{WORD_DUMP_SCHEMA}>, size string", STRICT_JSON).alias("_framed"),
+        size.alias("_size"),
+    ).select("source_file", "_utf8", F.when(F.col("_framed.size") == F.col("_size"), F.col("_framed.dump")).alias("_doc"))
+
+    def is_number(value):
+        return F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
 
     def bad_word(w):
-        return (
-            (F.size(w) != 3)
-            | w[0].isNull()
-            | w[1].try_cast("double").isNull()
-            | w[2].try_cast("double").isNull()
-        )
+        right = (F.schema_of_variant(F.get(w, F.lit(0))) == "STRING") & is_number(F.get(w, F.lit(1))) & is_number(F.get(w, F.lit(2)))
+        return ~F.coalesce((F.size(w) == 3) & right, F.lit(False))
 
     pages = F.col("_doc.pages")
     bad_shape = (
@@ -116,7 +120,7 @@ def decode_word_dumps(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             "source_file",
             "page",
             (F.col("pos") + 1).cast("int").alias("word_seq"),
-            F.col("w")[0].alias("text"),
+            F.col("w")[0].cast("string").alias("text"),
             F.col("w")[1].cast("double").alias("x0"),
             F.col("w")[2].cast("double").alias("top"),
         )
@@ -124,12 +128,13 @@ def decode_word_dumps(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return words, undecodable
 
 
-def decode_pdf_documents(documents: DataFrame) -> DataFrame:
-    """Decode PDF bytes into positioned words with pdfplumber, in Python workers.
+def decode_pdf_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode PDF bytes into (words, undecodable), as decode_word_dumps does.
 
     Requires the optional ``pdfplumber`` package on the executors; words are
-    extracted with text flow and without blank characters, one document per
-    row, and each page's word order becomes word_seq.
+    extracted with text flow and without blank characters, and each page's word
+    order becomes word_seq. A damaged document is listed with reason ``not_pdf``,
+    gives no words and leaves the others alone.
     """
 
     def decode(batches):
@@ -138,15 +143,25 @@ def decode_pdf_documents(documents: DataFrame) -> DataFrame:
         import pandas as pd
         import pdfplumber
 
+        def words_of(content):
+            with pdfplumber.open(io.BytesIO(content)) as pdf:
+                return [
+                    (number, seq, w["text"], float(w["x0"]), float(w["top"]))
+                    for number, page in enumerate(pdf.pages, start=1)
+                    for seq, w in enumerate(page.extract_words(use_text_flow=True, keep_blank_chars=False), start=1)
+                ]
+
         for batch in batches:
-            out = []
             for source_file, content in zip(batch["source_file"], batch["content"]):
-                with pdfplumber.open(io.BytesIO(content)) as pdf:
-                    for number, page in enumerate(pdf.pages, start=1):
-                        words = page.extract_words(use_text_flow=True, keep_blank_chars=False) or []
-                        for seq, w in enumerate(words, start=1):
-                            out.append((source_file, number, seq, w["text"], float(w["x0"]), float(w["top"])))
-            yield pd.DataFrame(out, columns=["source_file", "page", "word_seq", "text", "x0", "top"])
-
-    schema = "source_file string, page int, word_seq int, text string, x0 double, top double"
-    return documents.mapInPandas(decode, schema)
+                try:
+                    rows = [(source_file, *word, None) for word in words_of(content)]
+                except MemoryError:
+                    raise
+                except Exception:  # damaged files raise errors of many kinds
+                    rows = [(source_file, None, None, None, None, None, "not_pdf")]
+                yield pd.DataFrame(rows, columns=[*names, "reason"])
+
+    names = ["source_file", "page", "word_seq", "text", "x0", "top"]
+    schema = "source_file string, page int, word_seq int, text string, x0 double, top double, reason string"
+    decoded = documents.select("source_file", "content").mapInPandas(decode, schema).checkpoint()
+    return decoded.where("reason is null").select(names), decoded.where("reason is not null").select("source_file", "reason")
