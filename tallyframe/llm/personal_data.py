@@ -28,7 +28,7 @@ CHECKED = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 PROPOSED = {
-    "address": r"(?<![^\s@\"<>])[^\s@\"<>]++@[^\s@\"<>]++",
+    "address": r"(?<![\p{L}\p{M}\p{N}._%+&-])(?=[\p{L}\p{N}_])[\p{L}\p{M}\p{N}._%+&'-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)*+",
     "number": r"[0-9](?:[ .()/-]{0,2}[0-9]){6,}+",
     "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
 }
@@ -37,6 +37,9 @@ NEEDS = {"email": "@", "phone": "+", "address": "@", "ip": "."}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SECRET_NAME = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|credential)\W*$"
 
+#: An address in a script that puts spaces between words; in others it may run into the words around it.
+WHOLE_ADDRESS = r"^[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+@[^@]+\.[^@]+$"
+
 TREES, RATE, PRECISION = 20, 0.5, 0.95
 
 
@@ -92,6 +95,10 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _within(a: Column, b: Column) -> Column:
+    return (b["start"] <= a["start"]) & (a["end"] <= b["end"])
+
+
 def _classes(span: Column) -> Column:
     """Format and context of a candidate, each a small integer: some thousand combinations at most."""
     value, before = span["value"], span["before"]
@@ -108,6 +115,7 @@ def span_candidates(documents: DataFrame) -> DataFrame:
     """Checked spans of each document, and proposed ones with their classes and whether they look right.
 
     A proposal looks right if it overlaps a checked span, or is a value whose name says that it is secret.
+    Whole addresses, also with letters beyond A-Z, are sure.
     Returns one row per row of documents: doc_id, text_key, base and proposed.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -117,8 +125,9 @@ def span_candidates(documents: DataFrame) -> DataFrame:
         F.concat(*[_matches(text, k, p) for k, p in PROPOSED.items()]).alias("proposed"))
 
     def told(c: Column) -> Column:
-        valid = F.exists("base", lambda b: _overlaps(b, c)) | ((c["kind"] == "secret") & c["before"].rlike(SECRET_NAME))
-        return F.struct(*_place(c), valid.alias("valid"), _classes(c).alias("classes"))
+        sure = (c["kind"] == "address") & c["value"].rlike(WHOLE_ADDRESS)
+        valid = sure | F.exists("base", lambda b: _overlaps(b, c)) | ((c["kind"] == "secret") & c["before"].rlike(SECRET_NAME))
+        return F.struct(*_place(c), sure.alias("sure"), valid.alias("valid"), _classes(c).alias("classes"))
 
     return spans.select("doc_id", "text_key", F.transform("base", lambda b: F.struct(*_place(b))).alias("base"),
                         F.transform("proposed", told).alias("proposed"))
@@ -202,9 +211,9 @@ def find_personal_data(documents: DataFrame, precision: float = PRECISION) -> Da
 
     documents needs doc_id and text; other columns are ignored. Returns one row
     per row of documents: doc_id, text_key, base (checked spans by kind and start)
-    and added (selected proposals that neither overlap a checked span nor lie in
-    another proposal), both with kind, start and end in code points, end
-    exclusive. Null and empty texts have none. Without candidates nothing is added.
+    and added (selected proposals that lie neither in a checked span nor in another
+    proposal; they may reach beyond a checked span), both with kind, start and end in
+    code points, end exclusive. Null and empty texts have none.
     """
     found = span_candidates(documents).checkpoint()
     counts = (found.select((F.pmod("text_key", F.lit(2)) == 0).alias("held_out"), F.explode("proposed").alias("c"))
@@ -220,11 +229,10 @@ def find_personal_data(documents: DataFrame, precision: float = PRECISION) -> Da
                    limits.items(), lambda c: F.lit(math.inf))
 
     def free(c: Column) -> Column:
-        return ~F.exists("base", lambda b: _overlaps(b, c)) & (tree_score(model, c["classes"]) >= limit(c))
+        return ~F.exists("base", lambda b: _within(c, b)) & (c["sure"] | (tree_score(model, c["classes"]) >= limit(c)))
 
     def inside(c: Column, other: Column) -> Column:
-        return ((other["start"] <= c["start"]) & (c["end"] <= other["end"])
-                & ((c["end"] - c["start"] < other["end"] - other["start"]) | (kind(c) < kind(other))))
+        return _within(c, other) & ((c["end"] - c["start"] < other["end"] - other["start"]) | (kind(c) < kind(other)))
 
     added = let(F.filter("proposed", free), lambda all_free: F.transform(
         F.filter(all_free, lambda c: ~F.exists(all_free, lambda other: inside(c, other))), lambda c: F.struct(*_place(c))))

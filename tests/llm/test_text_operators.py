@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyframe.llm import queries, similarity_join
 from tallyframe.llm.decontamination import find_benchmark_passages
 from tallyframe.llm.language_model import score_texts, train_language_model
@@ -122,6 +123,14 @@ def test_checked_spans_and_redaction(spark):
     assert got[2].clean is None
 
 
+def test_addresses_beyond_ascii_are_redacted_whole(spark):
+    """Addresses made up for this test."""
+    texts = ["Write to josé.garcía@mail.example.com, soon", "(o'brien@mail.example.com)", "'a@mail.example.com'", "rené@bücher.example", "mailto:é@x.example."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    clean = {r.doc_id: r.text for r in corpus_pipeline.redact_personal_data(spark, rows, "").collect()}
+    assert clean == {0: "Write to [ADDRESS], soon", 1: "([ADDRESS])", 2: "'[EMAIL]'", 3: "[ADDRESS]", 4: "mailto:[ADDRESS]."}
+
+
 def test_decontamination_digest(spark, data_dir):
     rows = queries.decontamination(spark, f"{data_dir}/sf0.001").collect()
     assert {r.items_sha256 for r in rows if not r.contaminated} == {hashlib.sha256(b"").hexdigest()}
