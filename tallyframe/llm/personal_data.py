@@ -3,9 +3,10 @@
 Addresses, card and phone numbers whose format can be checked are always taken.
 Looser patterns propose more spans, which may overlap. Their format and context
 fall into a few classes, so all candidates of a corpus add up to a small table of
-class combinations. Trees are boosted on that table, with checked formats and
-telling names before a value as labels, and become a column expression. Of each
-kind, scores count from where they are right often enough on held-out documents.
+class combinations. Trees are boosted on that table, with checked formats, check
+digits and telling names before a value as labels, and become a column expression.
+Of each kind, scores count from where they are right often enough on held-out
+documents. Proposals that such a format or name vouches for need no score.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ PROPOSED = {
     "address": r"(?<![\p{L}\p{M}\p{N}._%+&-])(?=[\p{L}\p{N}_])[\p{L}\p{M}\p{N}._%+&'-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)*+",
     "number": r"[0-9](?:[ .()/-]{0,2}[0-9]){6,}+",
     "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
+    "national": r"(?<![0-9.-])(?:(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![0-9]|[.-][0-9])",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
 }
 #: A character without which a pattern cannot match.
 NEEDS = {"email": "@", "phone": "+", "address": "@", "ip": "."}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SECRET_NAME = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|credential)\W*$"
 
+NUMBER_NAME = (r"(?i)(?:(?<![a-z])(?:tel|fax|mobile|ssn|iban|passport)|phone|social security|security number|account (?:no|nr|number))"
+               r"(?:\W+(?:no|nr|number|is))*\W*$")
 #: An address in a script that puts spaces between words; in others it may run into the words around it.
 WHOLE_ADDRESS = r"^[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+@[^@]+\.[^@]+$"
 
@@ -76,6 +81,21 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(single, weigh), F.lit(0), lambda total, x: total + x) % 10 == 0
 
 
+def _iban_holds(value: Column) -> Column:
+    """Whether the check digits of an account number fit the rest of it."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    signs = F.array_remove(F.split(F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4))), ""), "")
+    return F.aggregate(F.transform(signs, lambda c: F.conv(c, 36, 10).cast("int")), F.lit(0),
+                       lambda total, x: (total * F.when(x > 9, 100).otherwise(10) + x) % 97) == 1
+
+
+def _sure(span: Column) -> Column:
+    """Whether a proposal's own format, or a telling word before it, says that it is personal."""
+    kind, value, before = span["kind"], span["value"], span["before"]
+    return (F.when(kind == "address", value.rlike(WHOLE_ADDRESS)).when(kind == "secret", before.rlike(SECRET_NAME))
+            .when(kind == "number", before.rlike(NUMBER_NAME)).when(kind == "iban", _iban_holds(value)).otherwise(kind == "national"))
+
+
 def _checks(kind: str) -> Callable[[Column], Column]:
     """What a match of this kind must fulfil."""
     def check(span: Column) -> Column:
@@ -91,10 +111,6 @@ def _checks(kind: str) -> Callable[[Column], Column]:
     return check
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
 def _within(a: Column, b: Column) -> Column:
     return (b["start"] <= a["start"]) & (a["end"] <= b["end"])
 
@@ -114,8 +130,9 @@ def _classes(span: Column) -> Column:
 def span_candidates(documents: DataFrame) -> DataFrame:
     """Checked spans of each document, and proposed ones with their classes and whether they look right.
 
-    A proposal looks right if it overlaps a checked span, or is a value whose name says that it is secret.
-    Whole addresses, also with letters beyond A-Z, are sure.
+    A proposal looks right if it lies in a checked span or is sure by itself: a whole address, also with letters
+    beyond A-Z, a national phone or social security number, an account number with the right check digits, or a
+    number or secret after a word that tells what it is.
     Returns one row per row of documents: doc_id, text_key, base and proposed.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -125,9 +142,8 @@ def span_candidates(documents: DataFrame) -> DataFrame:
         F.concat(*[_matches(text, k, p) for k, p in PROPOSED.items()]).alias("proposed"))
 
     def told(c: Column) -> Column:
-        sure = (c["kind"] == "address") & c["value"].rlike(WHOLE_ADDRESS)
-        valid = sure | F.exists("base", lambda b: _overlaps(b, c)) | ((c["kind"] == "secret") & c["before"].rlike(SECRET_NAME))
-        return F.struct(*_place(c), sure.alias("sure"), valid.alias("valid"), _classes(c).alias("classes"))
+        return let(_sure(c), lambda sure: F.struct(
+            *_place(c), sure.alias("sure"), (sure | F.exists("base", lambda b: _within(c, b))).alias("valid"), _classes(c).alias("classes")))
 
     return spans.select("doc_id", "text_key", F.transform("base", lambda b: F.struct(*_place(b))).alias("base"),
                         F.transform("proposed", told).alias("proposed"))

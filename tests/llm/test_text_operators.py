@@ -131,6 +131,19 @@ def test_addresses_beyond_ascii_are_redacted_whole(spark):
     assert clean == {0: "Write to [ADDRESS], soon", 1: "([ADDRESS])", 2: "'[EMAIL]'", 3: "[ADDRESS]", 4: "mailto:[ADDRESS]."}
 
 
+#: Made up for this test: numbers that are personal, with what stands before them, and numbers that are not.
+PRIVATE = ["Phone: 030 {a}55 {b}1", "tel. 0{a} {b}77", "SSN 219{a}{b}", "my social security number is 219 {a} {b}", "call (415) 555-{b}",
+           "reach me on 415-555-{b} 12 times", "id 219-{a}-{b}", "send it to DE89 3704 0044 0532 0130 00 by {a}", "to GB82WEST12345698765432 on {a}"]
+PLAIN = ["in 2024-03-{a} {b}", "order {b}{b}{a}", "sizes 100 200 {b}", "to DE88 3704 0044 0532 0130 00 by {a}", "{b}.{b}.{b}"]
+
+
+def test_numbers_without_a_checked_format_are_found(spark):
+    texts = [t.format(a=11 + i % 80, b=1234 + 7 * i) for i in range(60) for t in PRIVATE + PLAIN]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(rows).where("size(base) + size(added) > 0").collect()
+    assert Counter(r.doc_id % len(PRIVATE + PLAIN) for r in found) == dict.fromkeys(range(len(PRIVATE)), 60)
+
+
 def test_decontamination_digest(spark, data_dir):
     rows = queries.decontamination(spark, f"{data_dir}/sf0.001").collect()
     assert {r.items_sha256 for r in rows if not r.contaminated} == {hashlib.sha256(b"").hexdigest()}
