@@ -8,11 +8,13 @@ by line, because short licence notices stand on a line of their own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.tokens import NOT_ALNUM, chunks, hashed_words, run_hashes
@@ -23,8 +25,10 @@ EQUIVALENT = {
     "noncommercial": "nc", "organisation": "organization", "merchantibility": "merchantability", "v2": "2", "v3": "3",
     "version": "", "the": "", "http": "https",
 }
-#: Lines that begin so name a holder, not terms.
+#: Lines that begin so name a holder, not terms, unless one of the words of TERMS follows.
 COPYRIGHT = ("copyright", "©")
+TERMS = ("holder", "holders", "notice", "notices", "owner", "owners", "ownership", "law", "laws", "license", "licenses", "disclaimer",
+         "permission", "interest", "interests", "statement", "statements", "treaty", "doctrines", "and", "or", "on", "of", "in", "if", "is", "are")
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -42,7 +46,13 @@ WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABL
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence id to the texts that declare it; users add their own.
+#: Licence id to its name in notices.
+NAMES = {
+    "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License", "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License, version 2", "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3", "MPL-2.0": "Mozilla Public License, version 2.0", "Unlicense": "Unlicense",
+}
+#: Licence id to short texts that are or declare it; the long ones are files in license_texts.
 KNOWN: dict[str, tuple[str, ...]] = {
     "MIT": (MIT, f"MIT License\n{MIT}", f"The MIT License (MIT)\n{MIT}", "MIT License", "Released under the MIT License.",
             "Licensed under the MIT License."),
@@ -63,7 +73,15 @@ def _word_hash(word: str) -> np.uint64:
 
 _SPELLINGS = sorted((_word_hash(a), _word_hash(b) if b else np.uint64(0)) for a, b in EQUIVALENT.items())
 _FROM, _TO = (np.array(x, np.uint64) for x in zip(*_SPELLINGS, strict=True))
-_HOLDER = np.array([_word_hash(w) for w in COPYRIGHT], np.uint64)
+_HOLDER, _TERMS = (np.array([_word_hash(w) for w in words], np.uint64) for words in (COPYRIGHT, TERMS))
+_RESERVED = [_word_hash(w) for w in ("all", "rights", "reserved")]
+
+
+def _names_holder(hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether lines, each given by its first word and number of words, name a holder or only reserve all rights."""
+    words = [hashes[np.minimum(firsts + i, len(hashes) - 1)] for i in range(3)]
+    reserved = (counts == 3) & np.all([word == wanted for word, wanted in zip(words, _RESERVED, strict=True)], axis=0)
+    return reserved | (np.isin(words[0], _HOLDER) & (counts > 1) & ~np.isin(words[1], _TERMS))
 
 
 def canonical_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +92,7 @@ def canonical_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     line = np.repeat(np.arange(len(counts)), counts)
     firsts = (np.cumsum(counts) - counts)[counts > 0]
     holder = np.zeros(len(counts), bool)
-    holder[counts > 0] = np.isin(hashes[firsts], _HOLDER)
+    holder[counts > 0] = _names_holder(hashes, firsts, counts[counts > 0])
     at = np.minimum(np.searchsorted(_FROM, hashes), len(_FROM) - 1)
     hashes = np.where(_FROM[at] == hashes, _TO[at], hashes)
     kept = (hashes != 0) & ~holder[line]
@@ -90,6 +108,29 @@ def canonical_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return digest(bounds[:-1], bounds[1:]), digest(starts, ends), np.searchsorted(offsets, lines[:-1], "right") - 1
 
 
+def known_licenses() -> dict[str, tuple[str, ...]]:
+    """All texts known here: those of KNOWN, the whole texts in license_texts, and notices with the names of NAMES.
+
+    Terms are also known without the advice on using them that follows their end, and lists with and without numbers.
+    """
+    out = {name: list(texts) for name, texts in KNOWN.items()}
+    for name, title in NAMES.items():
+        out[name] = [title, *(f"{start} the {title}." for start in ("Licensed under", "Released under", "This work is licensed under"))]
+    for file in resources.files(__package__).joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        texts = [text, re.sub(r"(?m)^[0-9]\. ", "", text)] if name.startswith("BSD") else [text]
+        texts += [found[0] for found in [re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)] if found]
+        texts += [text[:text.index("For more information")]] if name == "Unlicense" else []
+        out.setdefault(name, []).extend([*texts, *(f"{NAMES[name]}\n{t}" for t in texts if name in NAMES)])
+    return {name: tuple(texts) for name, texts in out.items()}
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts of a folder, one file each, named by the licence id and .txt: columns license and text."""
+    name = F.regexp_replace(F.element_at(F.split("_metadata.file_name", "/"), -1), r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+
+
 def license_digests(known: dict[str, tuple[str, ...]]) -> list[tuple[int, str]]:
     """Digest and licence id of each known text."""
     out = {}
@@ -110,15 +151,20 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.arange(len(rows)) < last - first)], ["row", "digest", "whole"])
 
 
-def find_licenses(documents: DataFrame, known: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+def find_licenses(documents: DataFrame, known: dict[str, tuple[str, ...]] | DataFrame | None = None) -> DataFrame:
     """Known licences that each document is or declares.
 
-    documents needs doc_id and text; other columns are ignored. Returns one row for
+    documents needs doc_id and text; other columns are ignored. known is a table with
+    license and text, or a dict; without it those of known_licenses count. Returns one row for
     each different pair of doc_id and text: doc_id, license (of the whole text, else
     null) and notices (sorted ids of licences that a line declares). Null and empty
     texts have none.
     """
-    table = documents.sparkSession.createDataFrame(license_digests(known or KNOWN), "digest long, license string")
+    if isinstance(known, DataFrame):
+        digested = known.select(F.col("license").alias("row"), "text").mapInArrow(_digests, "row string, digest long, whole boolean")
+        table = digested.where("whole and digest != 0").select("digest", F.col("row").alias("license")).distinct()
+    else:
+        table = documents.sparkSession.createDataFrame(license_digests(known or known_licenses()), "digest long, license string")
     row = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     texts = documents.select(row.alias("row"), "text")
     digests = texts.mapInArrow(_digests, f"row {texts.schema['row'].dataType.simpleString()}, digest long, whole boolean")

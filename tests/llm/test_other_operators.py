@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import textwrap
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.llm import chat, packing, queries
-from tallyframe.llm.licenses import ISC, MIT, find_licenses
+from tallyframe.llm.licenses import ISC, MIT, find_licenses, known_licenses, read_licenses
 from tallyframe.llm.token_counts import WORD_START, count_tokens, vocabulary
 
 
@@ -82,6 +83,21 @@ def test_licences_by_digest(spark):
         0: ("MIT", []), 1: ("ISC", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_whole_licences_are_known_however_their_lines_break(spark, tmp_path):
+    """The holders are made up for this test."""
+    known = known_licenses()
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "Unlicense"]
+    whole = {name: max(known[name], key=len) for name in names}
+    texts = [(name, text) for name, text in whole.items()]
+    texts += [(name, f"Copyright 2020 Somebody\nAll rights reserved.\n\n{textwrap.fill(whole[name], 61)}") for name in ("BSD-3-Clause", "MPL-2.0", "Unlicense")]
+    texts += [("MIT", textwrap.fill(MIT, width)) for width in range(40, 120)]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in find_licenses(rows).collect()} == {i: name for i, (name, _) in enumerate(texts)}
+    (tmp_path / "House-1.0.txt").write_text("Do as you like\nin this house.")
+    rows = spark.createDataFrame([(1, "do as you like in this house"), (2, "")], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in find_licenses(rows, read_licenses(spark, str(tmp_path))).collect()} == {1: "House-1.0", 2: None}
+
+
 def test_quality_scores_tell_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     scores = queries.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")
