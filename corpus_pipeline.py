@@ -19,19 +19,27 @@ from tallyframe.llm.similarity_join import similar_documents
 from tallyframe.llm.text import document_key, drop_keys
 
 
+def _shared_root(spark: SparkSession) -> str:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the latest quality policy accepts."""
     return drop_keys(docs, rule_ledger(docs).where(~passes()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id.
+    """One document of each group of near copies, that with the smallest id; documents without id come last.
 
-    Texts without words and documents without id all stay; rows that repeat an id stay or go together.
+    Rows are told apart by a number of their own, so that ids may be missing or repeated. Texts without words all stay.
     """
-    classes = similar_documents(docs)
-    gone = classes.where("text_node is not null and n_links > 0 and not doc_id <=> class_id")
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    path = f"{_shared_root(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # numbers must not change between reads
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    classes = similar_documents(rows.select(order.alias("doc_id"), "text"))
+    gone = classes.where("text_node is not null and n_links > 0 and doc_id.row != class_id.row")
+    return rows.join(gone.select(F.col("doc_id.row").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in sf_dir; results between them go to the checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    folder, docs = f"{root}/pipeline-{uuid.uuid4().hex}", spark.read.parquet(f"{sf_dir}/documents.parquet")
+    folder, docs = f"{_shared_root(spark)}/pipeline-{uuid.uuid4().hex}", spark.read.parquet(f"{sf_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")

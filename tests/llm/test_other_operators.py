@@ -106,6 +106,17 @@ def test_quality_scores_tell_held_out_labels(spark, data_dir):
     assert min(by_label.values()) > 0.85
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    """Texts made up for this test."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, f"{a} more"), (2, b), (3, c), (3, c), (3, c), (None, d), (None, d), (None, f"{d} more"), (4, b), (2, a), (5, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    of_d = [text for doc_id, text in kept if doc_id is None]
+    assert len(of_d) == 1 and of_d[0].startswith(d)
+    assert sorted((r for r in kept if r[0]), key=str) == sorted([(1, a), (2, b), (3, c), (5, ""), (5, None)], key=str)
+
+
 def test_pipeline_stages_keep_document_columns(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     count = docs.count()
