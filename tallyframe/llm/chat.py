@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PART_TURNS = 500
+#: So many first characters of a text order turns with equal number and role; a digest orders the rest.
+TEXT_START = 200
 #: States: nothing yet, and the role of the last turn.
 ROLES = ("", "system", "user", "assistant")
 AFTER = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
@@ -112,20 +114,37 @@ def _render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out, columns=["n_turns", "n_rendered", "cost", "rendered"])], axis=1)
 
 
+def _in_parts(conversations: DataFrame) -> DataFrame:
+    """Turns with their place in the conversation and the part they belong to, PART_TURNS rows each.
+
+    All turns are sorted across partitions. A turn's place is its place in the partition
+    plus the turns that its conversation has in earlier ones, so no task needs a whole conversation.
+    """
+    turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "start", "digest", "row"]
+    ordered = turns.withColumns({"start": F.left("text", F.lit(TEXT_START)), "digest": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "conv_id", "role", "text", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("at")).checkpoint()
+    slices = ordered.groupBy("conv_id", "slice").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(F.col("conv_id").alias("id"), F.col("slice").alias("of_slice"),
+                           (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    met = ordered.join(slices, ordered["conv_id"].eqNullSafe(slices["id"]) & (ordered["slice"] == slices["of_slice"]))
+    place = F.col("at") + F.col("shift")
+    return met.select("conv_id", F.floor(place / PART_TURNS).cast("long").alias("part"), F.struct(place.alias("place"), "role", "text").alias("turn"))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Repaired conversations as text, with <|role|> before and <|end|> after each turn.
 
     conversations needs conv_id, turn, role and text; other columns are ignored.
-    Turns are taken by number, equal numbers by role and text, null numbers last;
+    Turns are taken by number, equal numbers by role and start of the text, null numbers last;
     a null role is unknown and a null text empty. Rows without conv_id form one
-    conversation. Returns a row for each part of PART_TURNS turn numbers: conv_id,
+    conversation. Returns a row for each part of PART_TURNS turns: conv_id,
     part, n_turns, n_rendered, cost and rendered; the parts of a conversation, in
     order, make up its text.
     """
-    # Null numbers come last, in a part of their own.
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(2**40)).cast("long")
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = conversations.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns")).checkpoint()
+    parts = _in_parts(conversations).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns")).checkpoint()
     kind = parts.schema["conv_id"].dataType.simpleString()
     costs = parts.select("conv_id", "part", F.col("turns.role").alias("roles")).mapInPandas(
         _part_costs, f"conv_id {kind}, part long, costs array<double>")

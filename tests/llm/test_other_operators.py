@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 import textwrap
 
 import numpy as np
@@ -76,6 +77,17 @@ def test_repair_is_the_cheapest_whatever_the_parts(spark, monkeypatch, part):
         assert all(f"t{i}" in text[c] for i in range(len(order)))
 
 
+def test_parts_are_bounded_where_turn_numbers_repeat(spark, monkeypatch):
+    """Turns made up for this test."""
+    monkeypatch.setattr(chat, "PART_TURNS", 7)
+    rows = [(c, turn, "user", f"<{i:03}>") for c, turn in ((None, 0), (None, None), ("a", 3)) for i in range(50)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string").repartition(5)).collect()
+    for c, n in ((None, 100), ("a", 50)):
+        parts = sorted((r for r in found if r.conv_id == c), key=lambda r: r.part)
+        assert [r.n_turns for r in parts] == [7] * (n // 7) + [n % 7]
+        assert re.findall("<([0-9]+)>", "".join(r.rendered for r in parts)) == [f"{i:03}" for i in range(50)] * (n // 50)
+
+
 def test_licences_by_digest(spark):
     texts = [f"Copyright (c) 2020 Somebody\n\n{MIT.upper()}", ISC.replace(",", ""), "Prose.\nReleased under the MIT license", MIT[:-9], "", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
