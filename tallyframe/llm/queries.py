@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.chat import format_conversations
 from tallyframe.llm.decontamination import find_benchmark_passages
+from tallyframe.llm.divergence import source_divergence
 from tallyframe.llm.language_model import score_texts, train_language_model
 from tallyframe.llm.licenses import find_licenses
 from tallyframe.llm.packing import pack_documents, word_lengths
@@ -18,6 +19,7 @@ from tallyframe.llm.quality_model import score_quality
 from tallyframe.llm.quality_rules import BASE, mask, passes, rule_ledger
 from tallyframe.llm.similarity_join import similar_documents
 from tallyframe.llm.token_counts import count_tokens, read_vocabulary
+from tallyframe.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -103,3 +105,14 @@ def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_format(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Conversations with their roles repaired, as text."""
     return format_conversations(_table(spark, sf_dir, "conversations"))
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each source off."""
+    return source_divergence(_table(spark, sf_dir, "documents"))
+
+
+def exact_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors)

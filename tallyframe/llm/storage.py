@@ -9,6 +9,12 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import SparkSession
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where to write a new table below the session's checkpoint folder, on any storage that Spark can write."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the session's checkpoint folder, for files that workers map into memory.
 
