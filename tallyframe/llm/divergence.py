@@ -19,7 +19,7 @@ from tallyframe.llm.text import char_class, split_words
 NOT_LETTERS = "".join(chr(c) for c in range(0x80) if not chr(c).isalpha())
 NOT_LETTER = char_class(map(ord, NOT_LETTERS))
 #: Bytes of text that are counted at once; bounds the memory of a task.
-PIECE_BYTES = 16_000_000
+PIECE_BYTES = 8_000_000
 #: Shares are whole numbers of this part of one.
 UNIT = 1_000_000_000
 #: Up to this many sources, in all languages, their totals are sent to every task; more are joined by shuffle.

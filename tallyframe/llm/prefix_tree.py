@@ -21,7 +21,7 @@ MAX_CELLS = 1 << 24
 #: The sketch is put together in blocks of this many cells.
 BLOCK = 1 << 16
 #: A key with more rows than this, and more than a thousandth of all rows, is joined where its rows lie.
-HOT_ROWS = 20_000
+HOT_ROWS = 1_000
 #: Turns in the same place are ordered by this much of their text when dealt to tasks, and by all of it within one.
 TEXT_START = 64
 
