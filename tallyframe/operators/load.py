@@ -196,6 +196,58 @@ def apply_file_loads(
     return out.select(*RAW_COLUMNS)
 
 
+#: What a load did to one row: removed it with the file's earlier rows, added it, or took it over from another file.
+DELETED, INSERTED, TAKEN_OVER = "deleted", "inserted", "taken_over"
+
+
+def file_changes(
+    initial: DataFrame,
+    conformed: DataFrame,
+    files: DataFrame,
+    table: str,
+    load_time: Column,
+) -> DataFrame:
+    """Every change that loading ``files`` one at a time makes to one raw table.
+
+    Takes the arguments of :func:`apply_file_loads` and describes the steps whose outcome that
+    function gives. Returns ``load_order``, ``step`` (0 for a load's deletions, 1 for its writes), ``change`` and the row:
+    as it was before a deletion, else as it is after the write.
+
+    A file owns rows before its load only if they were there from the start. Such a row is
+    deleted by that load unless an earlier one took it over. Later writers of a key always find it present.
+    """
+    applied = files.filter(F.col("status") == "loaded").select("source_file", "load_order")
+    batch = dedup_keep_last(conformed.filter(F.col("kind") == F.lit(table))).join(applied, "source_file")
+    row = F.struct("payee", "description", "source_file")
+    writes = batch.select(*RAW_KEY, F.struct("load_order", row.alias("row")).alias("write"))
+    first = batch.groupBy(*RAW_KEY).agg(F.min("load_order").alias("first_order"))
+    owners = applied.select(F.col("source_file").alias("_owner"), F.col("load_order").alias("owner_order"))
+    before = distinct_raw_keys(initial).select(*RAW_KEY, F.struct("payee", "description", "source_file", "loaded_at").alias("old"))
+    before = before.join(owners, F.col("old.source_file") == F.col("_owner"), "left").drop("_owner")
+    keys = before.join(first, RAW_KEY, "full_outer").withColumn(
+        "deleted", F.col("owner_order").isNotNull() & (F.col("first_order").isNull() | (F.col("owner_order") <= F.col("first_order"))))
+    gone = keys.filter("deleted").select(
+        F.col("owner_order").alias("load_order"), F.lit(0).alias("step"), F.lit(DELETED).alias("change"), *RAW_KEY, "old.*")
+    kept = F.col("old").isNotNull() & ~F.col("deleted")
+    is_new = (F.col("write.load_order") == F.col("first_order")) & ~kept
+    made = writes.join(keys.filter("first_order is not null"), RAW_KEY).select(
+        "write.load_order", F.lit(1).alias("step"), F.when(is_new, INSERTED).otherwise(TAKEN_OVER).alias("change"), *RAW_KEY,
+        "write.row.*", F.when(kept, F.col("old.loaded_at")).otherwise(load_time).alias("loaded_at"))
+    return gone.unionByName(made).select("load_order", "step", "change", *RAW_COLUMNS)
+
+
+def rows_after_load(initial: DataFrame, changes: DataFrame, load_order: Column) -> DataFrame:
+    """A raw table as it stood right after the load with the given order.
+
+    ``initial`` is the table before the first load and ``changes`` come from :func:`file_changes`.
+    """
+    last = changes.filter(F.col("load_order") <= load_order).groupBy(*RAW_KEY).agg(
+        F.max_by(F.struct("change", *[c for c in RAW_COLUMNS if c not in RAW_KEY]), F.struct("load_order", "step")).alias("_last"))
+    untouched = distinct_raw_keys(initial).join(last, RAW_KEY, "left_anti")
+    present = last.filter(F.col("_last.change") != DELETED).select(*RAW_KEY, "_last.*")
+    return untouched.select(*RAW_COLUMNS).unionByName(present.select(*RAW_COLUMNS))
+
+
 def rows_written(conformed: DataFrame, files: DataFrame) -> DataFrame:
     """Rows each file writes into each table after the keep-last step.
 

@@ -9,6 +9,7 @@ on the driver; only file names and counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from tallyframe.operators.quality import TableContract, require_contract
 from tallyframe.profile import DEFAULT_PROFILE, LayoutProfile
 from tallyframe.schemas import KINDS, RAW_COLUMNS, RAW_KEY
 from tallyframe.sources.objects import decode_word_dumps, latest_object
-from tallyframe.sources.warehouse import Warehouse
+from tallyframe.sources.warehouse import Change, Warehouse, month_part
 
 RAW_TABLES = {"expense": ("raw", "expense"), "income": ("raw", "income")}
 FACT_TABLES = {"expense": ("stage", "fact_expense"), "income": ("stage", "fact_income")}
@@ -63,6 +64,7 @@ def load_files(
     files: DataFrame,
     load_time: Column,
     refused: DataFrame | None = None,
+    months: dict[str, tuple[str, ...]] | None = None,
 ) -> LoadResult:
     """Apply every file of ``files`` (source_file, load_order) in load order.
 
@@ -70,6 +72,7 @@ def load_files(
     date is rejected for both tables, a NULL amount rejects it for that row's
     table; rejected files change nothing. ``refused`` (source_file, reason)
     rejects further files for both tables, such as undecodable documents.
+    ``months`` (yyyy-MM, by kind) limits the resulting tables; files are still judged by all their rows.
     """
     status = batch_status(conformed, files)
     if refused is not None:
@@ -85,7 +88,8 @@ def load_files(
     tables = {}
     for kind in KINDS:
         per_table = ordered.join(status.filter(F.col("table_name") == F.lit(kind)), "source_file")
-        tables[kind] = apply_file_loads(initial[kind], conformed, per_table, kind, load_time)
+        rows = (initial[kind], conformed) if months is None else [in_months(df, months[kind]) for df in (initial[kind], conformed)]
+        tables[kind] = apply_file_loads(*rows, per_table, kind, load_time)
     report = rows_written(conformed, status)
     return LoadResult(tables=tables, report=report.join(status.select("source_file", "table_name", "reason"),
                                                         ["source_file", "table_name"]))
@@ -96,22 +100,21 @@ def _require_stored_raw(tables: dict[str, DataFrame]) -> None:
         require_contract(df.withColumn("row_seq", F.lit(0)), STORED_RAW, ["row_seq"], f"raw.{kind}")
 
 
-#: Files that loads refused, with table and reason; every load adds to it in the switch that stores its rows.
+#: Files that loads refused, with table and reason; every load adds a part to it in the switch that stores its rows.
 REFUSED_FILES = ("raw", "refused_files")
 
 
-def with_refused(warehouse: Warehouse, report: DataFrame) -> dict[tuple[str, str], DataFrame]:
-    """The table of refused files with those of a load report."""
-    new = report.filter(F.col("status") == "rejected")
-    earlier = warehouse.table(*REFUSED_FILES) if warehouse.has_table(*REFUSED_FILES) else None
-    return {REFUSED_FILES: new if earlier is None else earlier.unionByName(new)}
+def refused_by(report: DataFrame) -> dict[tuple[str, str], Change]:
+    """The refusals of a load report, as a change that adds them to those of earlier loads."""
+    refused = report.filter(F.col("status") == "rejected").withColumn("refused_at", F.current_timestamp())
+    return {REFUSED_FILES: Change(refused, part=F.lit(uuid.uuid4().hex))}
 
 
 def _publish_raw(warehouse: Warehouse, tables: dict[str, DataFrame], report: DataFrame) -> dict[str, DataFrame]:
     """Write the raw tables once, check the written versions, then switch them together."""
     kinds = {RAW_TABLES[k]: k for k in tables}
     locations = warehouse.publish(
-        {RAW_TABLES[k]: df for k, df in tables.items()} | with_refused(warehouse, report),
+        {RAW_TABLES[k]: df for k, df in tables.items()} | refused_by(report),
         check=lambda written: _require_stored_raw({kinds[t]: df for t, df in written.items() if t in kinds}),
     )
     return {k: warehouse.spark.read.parquet(locations[RAW_TABLES[k]]) for k in tables}
@@ -127,6 +130,85 @@ def commit_raw(warehouse: Warehouse | None, result: LoadResult) -> LoadResult:
     return LoadResult(tables=_publish_raw(warehouse, result.tables, report), report=report)
 
 
+def touched_months(current: dict[str, DataFrame], conformed: DataFrame, files: DataFrame) -> dict[str, tuple[str, ...]]:
+    """For each raw table, the months that loading ``files`` can change: those of their rows and of the rows they own now."""
+    written = conformed.filter(F.col("txn_date").isNotNull()).select("kind", month_part().alias("month"))
+    for kind in KINDS:
+        owned = current[kind].join(files.select("source_file").distinct(), "source_file", "left_semi")
+        written = written.unionByName(owned.select(F.lit(kind).alias("kind"), month_part().alias("month")))
+    found = written.distinct().collect()  # one short row per table and calendar month
+    return {kind: tuple(sorted(r["month"] for r in found if r["kind"] == kind)) for kind in KINDS}
+
+
+def in_months(rows: DataFrame, months: tuple[str, ...]) -> DataFrame:
+    """Rows of the given months (yyyy-MM). The range on the date itself lets the scan skip other files."""
+    if not months:
+        return rows.filter(F.lit(False))
+    from_day, to_day = (F.to_date(F.lit(f"{m}-01")) for m in (min(months), max(months)))
+    return rows.filter((F.col("txn_date") >= from_day) & (F.col("txn_date") <= F.last_day(to_day)) & month_part().isin(*months))
+
+
+def load_into(
+    warehouse: Warehouse,
+    conformed: DataFrame,
+    files: DataFrame,
+    load_time: Column,
+    refused: DataFrame | None = None,
+) -> LoadResult:
+    """Load files into the stored raw tables, rewriting only the months that they change.
+
+    The report of refused files is stored in the same switch.
+    """
+    current = {k: warehouse.table(*RAW_TABLES[k]) for k in KINDS}
+    months = touched_months(current, conformed, files)
+    return _publish_months(warehouse, load_files(current, conformed, files, load_time, refused, months), months)
+
+
+def _publish_months(warehouse: Warehouse, result: LoadResult, months: dict[str, tuple[str, ...]],
+                    further: dict[tuple[str, str], Change] | None = None, markers: tuple[str, ...] = ()) -> LoadResult:
+    """Store the given months of both raw tables, with the refusals of the report."""
+    report = result.report.checkpoint(eager=True)
+    kinds = {RAW_TABLES[k]: k for k in KINDS}
+    warehouse.publish({RAW_TABLES[k]: Change(result.tables[k], months[k]) for k in KINDS} | refused_by(report) | (further or {}), markers,
+                      check=lambda written: _require_stored_raw({kinds[t]: df for t, df in written.items() if t in kinds}))
+    return LoadResult(tables={k: warehouse.table(*RAW_TABLES[k]) for k in KINDS}, report=report)
+
+
+def load_arrivals(
+    warehouse: Warehouse,
+    stream: str,
+    batch: int,
+    parsed: DataFrame,
+    files: DataFrame,
+    load_time: Column,
+    markers: tuple[str, ...] = (),
+) -> LoadResult:
+    """Add parsed rows that a stream brings to those that it brought before.
+
+    The raw tables afterwards are those of loading every file of the stream once and whole, in load order, whatever
+    batches its rows came in. To this end the stream keeps its rows, its files (source_file, load_order) and the raw tables as
+    they were before its first batch; the latter share their storage with the raw tables. Only the months that the files of this batch touch are
+    computed again. While a stream runs, nothing else may load into the raw tables.
+    """
+    rows_table, files_table = (("raw", f"stream_{what}_{stream}") for what in ("rows", "files"))
+    start_tables = {k: ("raw", f"stream_start_{k}_{stream}") for k in KINDS}
+    if not warehouse.has_table(*start_tables["income"]):
+        for kind in KINDS:
+            warehouse.keep_version(*RAW_TABLES[kind], start_tables[kind][1])
+    part = f"{batch:012d}"
+    rows, known = parsed, files
+    if warehouse.has_table(*rows_table):
+        rows = warehouse.table(*rows_table).unionByName(parsed)
+        known = warehouse.table(*files_table).unionByName(files).groupBy("source_file").agg(F.max("load_order").alias("load_order"))
+    start = {k: warehouse.table(*start_tables[k]) for k in KINDS}
+    conformed = conform_raw(rows)
+    months = touched_months(start, conformed.join(files.select("source_file").distinct(), "source_file", "left_semi"), files)
+    result = load_files(start, conformed, known, load_time, months=months)
+    result.report = result.report.join(files.select("source_file").distinct(), "source_file", "left_semi")
+    kept = {rows_table: Change(parsed, (part,), F.lit(part)), files_table: Change(files, (part,), F.lit(part))}
+    return _publish_months(warehouse, result, months, kept, markers)
+
+
 def reload_parsed_batches(
     parsed: DataFrame,
     initial: dict[str, DataFrame],
@@ -134,10 +216,14 @@ def reload_parsed_batches(
     warehouse: Warehouse | None = None,
 ) -> LoadResult:
     """Merge every parsed batch (one per source_file, applied in ascending
-    source_file order) into the raw tables with delete-then-upsert rules."""
+    source_file order) into the raw tables with delete-then-upsert rules.
+
+    With a warehouse, its own tables are changed and ``initial`` is not used."""
     conformed = conform_raw(parsed)
     files = parsed.select("source_file").distinct().withColumn("load_order", F.col("source_file"))
-    return commit_raw(warehouse, load_files(initial, conformed, files, load_time))
+    if warehouse is not None:
+        return load_into(warehouse, conformed, files, load_time)
+    return commit_raw(None, load_files(initial, conformed, files, load_time))
 
 
 def listed_files(listing: DataFrame) -> DataFrame:
@@ -181,8 +267,9 @@ def ingest_statement_archive(
     are published together or not at all.
     """
     rows = statement_rows(listing, words, profile).checkpoint(eager=True)
-    result = load_files(initial, conform_raw(rows), listed_files(listing), load_time)
-    return commit_raw(warehouse, result)
+    if warehouse is not None:
+        return load_into(warehouse, conform_raw(rows), listed_files(listing), load_time)
+    return commit_raw(None, load_files(initial, conform_raw(rows), listed_files(listing), load_time))
 
 
 def ingest_documents(
@@ -202,8 +289,9 @@ def ingest_documents(
     words, undecodable = decode(documents)
     undecodable = undecodable.checkpoint(eager=True)
     rows = statement_rows(listing, words, profile).checkpoint(eager=True)
-    result = load_files(initial, conform_raw(rows), listed_files(listing), load_time, refused=undecodable)
-    return commit_raw(warehouse, result), undecodable
+    if warehouse is not None:
+        return load_into(warehouse, conform_raw(rows), listed_files(listing), load_time, undecodable), undecodable
+    return commit_raw(None, load_files(initial, conform_raw(rows), listed_files(listing), load_time, undecodable)), undecodable
 
 
 def ingest_latest_statement(
@@ -228,12 +316,8 @@ def ingest_latest_statement(
     if null_dates:
         raise ValueError(f"statement {key!r} has {null_dates} rows without a valid date; nothing was loaded")
     files = chosen.select(F.col("key").alias("source_file"), F.struct("last_modified", "key").alias("load_order"))
-    initial = {k: warehouse.table(*RAW_TABLES[k]) for k in KINDS}
-    result = load_files(initial, conformed, files, load_time)
+    result = load_into(warehouse, conformed, files, load_time)
     loaded = result.report.filter(F.col("status") == "loaded")
-    kinds = [r["table_name"] for r in loaded.select("table_name").collect()]
-    if kinds:
-        _publish_raw(warehouse, {k: result.tables[k] for k in kinds}, result.report)
     return loaded.select("table_name", "source_file", "rows_written")
 
 

@@ -1,9 +1,11 @@
 """The warehouse: layers ``raw``, ``stage`` and ``datamarts`` as Spark databases
 whose tables live at explicit locations under one root folder.
 
-Parquet tables have no row-level writes, so a table is replaced as a whole:
-its new contents are validated, written to a fresh version directory, and the
-catalog table is pointed at that directory. Readers of the old version are
+Parquet tables have no row-level writes, so new contents are validated, written
+to a fresh version directory, and the catalog table is pointed at that directory.
+The raw tables are stored in parts, one per month: a :class:`Change` writes only
+the parts that it names, and the table then consists of these and of the older
+directories of all other parts. Readers of the old version are
 unaffected and a failed write leaves the table as it was. Every switch is
 recorded in a small location log under the root; a new session that knows only
 the root re-registers the newest version of every table and view from it, so
@@ -12,6 +14,7 @@ creating the warehouse again creates nothing twice.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import time
@@ -19,8 +22,9 @@ import uuid
 import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +42,28 @@ TABLE_SCHEMAS = {
     ("stage", "fact_income"): schemas.FACT,
 }
 
+def month_part() -> Column:
+    """The part of a raw table that a row is stored in."""
+    return F.date_format("txn_date", "yyyy-MM")
+
+
+#: Tables stored in parts, and the part of each row.
+PARTS = {("raw", "expense"): month_part, ("raw", "income"): month_part}
+
+
+@dataclass(frozen=True)
+class Change:
+    """New contents for some parts of a table; all other parts stay where they are.
+
+    ``rows`` holds every row of ``parts``; a listed part without rows is removed. ``part`` names
+    the part of a row where the table has no rule of its own.
+    """
+
+    rows: DataFrame
+    parts: tuple[str, ...] = ()
+    part: Column | None = None
+
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType(), False),
@@ -161,24 +187,48 @@ class Warehouse:
                 (entry["layer"], entry["name"]), self.spark.read.parquet(location).schema))
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({ddl}) USING parquet LOCATION '{location}'")
 
-    def _write_version(self, layer: str, name: str, df: DataFrame) -> dict:
+    def _write_version(self, layer: str, name: str, new: DataFrame | Change) -> dict:
         version = _version()
-        location = f"{self.root}/{layer}/{name}/v{version}"
+        folder = f"{self.root}/{layer}/{name}/v{version}"
         schema = TABLE_SCHEMAS.get((layer, name))
+        df = new.rows if isinstance(new, Change) else new
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema]) if schema else df
-        out.write.mode("errorifexists").parquet(location)
-        return {"layer": layer, "name": name, "object": "table", "location": location, "definition": None,
-                "version": version}
+        entry = {"layer": layer, "name": name, "object": "table", "location": folder, "definition": None, "version": version,
+                 "written": folder}
+        if isinstance(new, Change) or (layer, name) in PARTS:
+            parts = self._write_parts(layer, name, out, folder, new if isinstance(new, Change) else None)
+            places = ",".join(sorted(parts.values()))
+            entry |= {"location": f"{self.root}/{layer}/{name}/{{{places}}}", "definition": json.dumps(parts)}
+        else:
+            out.write.mode("errorifexists").parquet(folder)
+        return entry
+
+    def _write_parts(self, layer: str, name: str, out: DataFrame, folder: str, change: Change | None) -> dict[str, str]:
+        """Write the rows by part; returns the folder of every part of the table, below the table's own."""
+        part = change.part if change is not None and change.part is not None else PARTS[layer, name]()
+        # Rebalancing splits a large part over several tasks and keeps small ones together.
+        out.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        version = folder.rsplit("/", 1)[1]
+        found = self.spark.read.schema("part string").parquet(folder).distinct().collect()
+        parts = {r["part"]: f"{version}/part={r['part']}" for r in found}
+        if change is not None:
+            current = self._current_entries(layer, name)
+            old = json.loads(current[0]["definition"] or "{}") if current else {}
+            parts = {p: place for p, place in old.items() if p and p not in change.parts} | parts
+        if not parts:  # a table needs a file to carry its columns
+            out.limit(0).write.parquet(f"{folder}/empty")
+            parts = {"": f"{version}/empty"}
+        return parts
 
     # -- writes ----------------------------------------------------------------
 
     def publish(
         self,
-        tables: dict[tuple[str, str], DataFrame],
+        tables: dict[tuple[str, str], DataFrame | Change],
         markers: tuple[str, ...] = (),
         check: Callable[[dict[tuple[str, str], DataFrame]], None] | None = None,
     ) -> dict[tuple[str, str], str]:
-        """Replace the contents of several tables together.
+        """Replace the contents of several tables, or of some of their parts, together.
 
         All new versions are written first; one log append then switches them
         at once, so either every table changes or none does. ``check``, when
@@ -194,7 +244,7 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(items)))) as pool:
             entries = list(pool.map(lambda item: self._write_version(item[0][0], item[0][1], item[1]), items))
         if check is not None:
-            check({(e["layer"], e["name"]): self.spark.read.parquet(e["location"]) for e in entries})
+            check({(e["layer"], e["name"]): self._written(e) for e in entries})
         version = _version()
         entries += [{"layer": "_markers", "name": m, "object": "marker", "location": None, "definition": None,
                      "version": version} for m in markers]
@@ -204,10 +254,20 @@ class Warehouse:
             self._register(e)
         return {(e["layer"], e["name"]): e["location"] for e in entries}
 
+    def _written(self, entry: dict) -> DataFrame:
+        schema = TABLE_SCHEMAS.get((entry["layer"], entry["name"])) or self.spark.read.parquet(entry["location"]).schema
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(entry["written"])
+
     def full_refresh(self, layer: str, name: str, df: DataFrame) -> str:
         """Truncate-and-insert: the table afterwards holds exactly ``df``."""
         return self.publish({(layer, name): df})[(layer, name)]
 
+    def keep_version(self, layer: str, name: str, kept: str) -> None:
+        """Give the present contents of a table a name of their own. They share their files, and later changes leave them alone."""
+        entry = self._current_entries(layer, name)[0] | {"name": kept, "version": _version()}
+        self._record([entry])
+        self._register(entry)
+
     def publish_view(self, layer: str, name: str, sql: str) -> None:
         """Create or replace a live view; it reads the current tables on every query.
 
