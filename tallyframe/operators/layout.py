@@ -494,6 +494,36 @@ class StatementLayout:
 
     # -- diagnostics -------------------------------------------------------
 
+    @cached_property
+    def printed_totals_check(self) -> DataFrame:
+        """Each printed total with the sum of the rows extracted above it.
+
+        A row belongs to the next totals line of its document, on its own page
+        below it or on a later one. Totals lines are numbered through the document; the last one at or before a row is carried to it,
+        and the row counts towards the one after. Rows with no totals line after
+        them form one row per document without page, line_top and printed.
+        """
+        is_total = F.col("norm") == F.lit(self.profile.totals_token)
+        words = F.array_sort(F.collect_list(F.struct("x0", "word_seq", "text")))
+        totals = self.words.groupBy(*PAGE, "line_top").agg(
+            F.min(F.when(is_total, F.col("top"))).alias("top"), F.array_join(words["text"], " ").alias("line")
+        ).filter(F.col("top").isNotNull())
+        totals = totals.select(*PAGE, "line_top", "top", parse_amounts("line").alias("printed"))
+        chunks = self.profile.pages_per_chunk
+        totals = self._shared(rank_through_document(totals, ["page", "top"], "total_no", pages_per_chunk=chunks))
+        places = self._anchors.select(*PAGE, "top", "row_seq")
+        rows = self._shared(self.extract_transactions.select("source_file", "row_seq", "amount").join(places, ["source_file", "row_seq"]))
+        marks = totals.select(*PAGE, "top", F.lit(0).alias("is_row"), "total_no", F.lit(None).cast("decimal(12,2)").alias("amount"))
+        events = marks.unionByName(rows.select(*PAGE, "top", F.lit(1).alias("is_row"), F.lit(None).cast("bigint").alias("total_no"), "amount"))
+        passed = carry_last_through_document(events, "total_no", ["page", "top", "is_row"], "passed", pages_per_chunk=chunks)
+        sums = passed.filter("is_row = 1").groupBy("source_file", (F.coalesce("passed", F.lit(0)) + 1).alias("total_no")).agg(
+            F.sum("amount").alias("extracted"), F.count(F.lit(1)).alias("rows"))
+        both = totals.join(sums, ["source_file", "total_no"], "full_outer")
+        extracted = F.coalesce("extracted", F.lit(0)).cast("decimal(22,2)")
+        return both.select(
+            *PAGE, "line_top", "printed", extracted.alias("extracted"), F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.coalesce(F.col("printed") == extracted, F.lit(False)).alias("matches"))
+
     @cached_property
     def page_coverage(self) -> DataFrame:
         """Per statement: pages, pages with a header, date-shaped words and

@@ -134,6 +134,24 @@ def surrogate_keys(raw_expense: DataFrame, raw_income: DataFrame, collation: str
     return numbered.select("column_name", "id", "name")
 
 
+def update_members(known: DataFrame | None, names: DataFrame) -> DataFrame:
+    """Registry of members (column_name, id, name, active) after the member names have become ``names``.
+
+    Known names keep their ids; new ones take the next ids of their column in
+    ascending binary order. ``known`` is None for the first registry.
+    """
+    if known is None:
+        return number_in_order(names, "column_name", "name").select("column_name", "id", "name", F.lit(True).alias("active"))
+    key = ["column_name", "name"]
+    new = number_in_order(names.join(known, key, "left_anti"), "column_name", "name", "place")
+    last = known.groupBy("column_name").agg(F.max("id").alias("last_id"))
+    added = new.join(last, "column_name", "left").select(
+        "column_name", (F.coalesce("last_id", F.lit(0)) + F.col("place")).cast("int").alias("id"), "name", F.lit(True).alias("active"))
+    present = names.select(*key, F.lit(True).alias("_present"))
+    kept = known.select("column_name", "id", "name").join(present, key, "left")
+    return kept.select("column_name", "id", "name", F.coalesce("_present", F.lit(False)).alias("active")).unionByName(added)
+
+
 @dataclass
 class Dimensions:
     payee: DataFrame

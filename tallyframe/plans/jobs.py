@@ -161,11 +161,11 @@ def load_into(
     """
     current = {k: warehouse.table(*RAW_TABLES[k]) for k in KINDS}
     months = touched_months(current, conformed, files)
-    return _publish_months(warehouse, load_files(current, conformed, files, load_time, refused, months), months)
+    return publish_months(warehouse, load_files(current, conformed, files, load_time, refused, months), months)
 
 
-def _publish_months(warehouse: Warehouse, result: LoadResult, months: dict[str, tuple[str, ...]],
-                    further: dict[tuple[str, str], Change] | None = None, markers: tuple[str, ...] = ()) -> LoadResult:
+def publish_months(warehouse: Warehouse, result: LoadResult, months: dict[str, tuple[str, ...]],
+                   further: dict[tuple[str, str], DataFrame | Change] | None = None, markers: tuple[str, ...] = ()) -> LoadResult:
     """Store the given months of both raw tables, with the refusals of the report."""
     report = result.report.checkpoint(eager=True)
     kinds = {RAW_TABLES[k]: k for k in KINDS}
@@ -206,7 +206,7 @@ def load_arrivals(
     result = load_files(start, conformed, known, load_time, months=months)
     result.report = result.report.join(files.select("source_file").distinct(), "source_file", "left_semi")
     kept = {rows_table: Change(parsed, (part,), F.lit(part)), files_table: Change(files, (part,), F.lit(part))}
-    return _publish_months(warehouse, result, months, kept, markers)
+    return publish_months(warehouse, result, months, kept, markers)
 
 
 def reload_parsed_batches(
@@ -337,6 +337,12 @@ def star_schema(raw_expense: DataFrame, raw_income: DataFrame) -> StarSchema:
     return StarSchema(dims=dims, facts=facts)
 
 
+def require_facts(written: dict[tuple[str, str], DataFrame]) -> None:
+    """Refuse written facts with a missing date or amount."""
+    for k in KINDS:
+        require_contract(written[FACT_TABLES[k]].withColumn("row_seq", F.lit(0)), STORED_FACT, ["row_seq"], f"stage.fact_{k}")
+
+
 def build_star_schema(warehouse: Warehouse) -> StarSchema:
     """Rebuild the three dimensions and both facts from the stored raw tables
     as a full refresh; a write with NULL fact dates or amounts, or NULL or
@@ -350,12 +356,7 @@ def build_star_schema(warehouse: Warehouse) -> StarSchema:
     tables = {("stage", f"dim_{d}"): df for d, df in dims.items()}
     tables.update({FACT_TABLES[k]: df for k, df in schema.facts.items()})
 
-    def check_facts(written: dict[tuple[str, str], DataFrame]) -> None:
-        for k in KINDS:
-            df = written[FACT_TABLES[k]].withColumn("row_seq", F.lit(0))
-            require_contract(df, STORED_FACT, ["row_seq"], f"stage.fact_{k}")
-
-    locations = warehouse.publish(tables, check=check_facts)
+    locations = warehouse.publish(tables, check=require_facts)
     spark = warehouse.spark
     stored_dims = star.Dimensions(
         sizes=schema.dims.sizes,

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import text
-from tallyframe.operators import aliases, load, marts, quality, star, suggest
+from tallyframe.operators import aliases, load, marts, patterns, quality, star, suggest
 from tallyframe.operators.layout import StatementLayout
-from tallyframe.plans import jobs
+from tallyframe.plans import jobs, upkeep
 from tallyframe.schemas import KINDS, RAW_COLUMNS, RAW_KEY
 from tallyframe.sources.objects import decode_word_dumps, latest_object
 from tallyframe.sources.warehouse import Warehouse, scratch_folder
@@ -559,3 +559,61 @@ def late_rows_month_totals(spark, source):
 def payee_alias_groups(spark, folder):
     parts = [table(spark, folder, name).select("payee") for name in ("raw_expense", "raw_income", "manual_entries")]
     return aliases.payee_alias_groups(parts[0].unionAll(parts[1]).unionAll(parts[2]))
+
+
+# -- changes and history -----------------------------------------------------------
+
+
+def _recorded(spark, folder) -> tuple[Warehouse, upkeep.RecordedLoad]:
+    wh = _fresh_warehouse(spark, folder)
+    return wh, upkeep.recorded_load(wh, _parsed(spark, folder), _load_time())
+
+
+def load_history(spark, folder):
+    """Rows that each batch deleted, added and took over, and the totals after it."""
+    return _recorded(spark, folder)[1].history
+
+
+def raw_tables_as_of(spark, folder):
+    """Both raw tables as they stood when half of the batches were loaded; older states are dropped."""
+    wh, recorded = _recorded(spark, folder)
+    n_loads = recorded.history.agg(F.max("load_no")).first()[0] or 0
+    chosen = (n_loads + 1) // 2
+    return upkeep.as_stored(upkeep.raw_as_of(upkeep.forget_before(wh, recorded, chosen), chosen))
+
+
+def marts_update(spark, folder):
+    """How the loads of all batches moved every daily and monthly total."""
+    wh = _fresh_warehouse(spark, folder)
+    upkeep.store_marts(wh)
+    recorded = upkeep.recorded_load(wh, _parsed(spark, folder), _load_time())
+    return upkeep.update_marts(wh, recorded.changes)
+
+
+def star_schema_update(spark, folder):
+    """Members of all dimensions after loading the batches, with the ids that they had before."""
+    wh = _fresh_warehouse(spark, folder)
+    upkeep.update_star_schema(wh)
+    jobs.reload_parsed_batches(_parsed(spark, folder), {}, _load_time(), wh)
+    return upkeep.update_star_schema(wh)
+
+
+# -- patterns ----------------------------------------------------------------------
+
+
+def recurring_payments(spark, folder):
+    return patterns.recurring_payments(_raw(spark, folder)["expense"])
+
+
+def double_counted_transactions(spark, folder):
+    raw = _raw(spark, folder)
+    parts = [patterns.double_counted(raw[k]).select(F.lit(k).alias("table_name"), "*") for k in KINDS]
+    return parts[0].unionByName(parts[1])
+
+
+def category_month_forecast(spark, folder):
+    return patterns.category_month_forecast(_raw(spark, folder)["expense"])
+
+
+def printed_totals_check(spark, folder):
+    return _layout(spark, folder).printed_totals_check

@@ -1,16 +1,18 @@
 """Statement documents in a folder or object store: listing, choosing, reading
 bytes and decoding them into positioned words.
 
-Listing and reading use Spark's ``binaryFile`` source. A listing never selects
-``content``, so column pruning keeps the bytes unread. Spark's file index
-skips empty files and names starting with ``_`` or ``.``; such objects (upload
-leftovers and markers) are not documents.
+Tasks list and read the storage themselves. Spark's own file source would skip
+empty files and names starting with ``_`` or ``.``, and gather every key on the driver.
 """
 
 from __future__ import annotations
 
-import os
+import itertools
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,27 +21,38 @@ WORD_DUMP_SCHEMA = "pages array<struct<page:int, words:array<array<variant>>>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def qualified_root(root: str) -> str:
-    """The folder as Spark prints it in ``path``, without a trailing slash."""
-    root = root.rstrip("/")
-    if "://" in root or root.startswith("file:"):
-        return root
-    return "file:" + os.path.abspath(root)
+def _storage(root: str) -> tuple[fs.FileSystem, str]:
+    """The storage that holds ``root``, and the path there. Local paths are taken as they are written."""
+    if root.startswith("file:") or "://" not in root:
+        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").strip("/")
+    store, path = fs.FileSystem.from_uri(root)
+    return store, path.rstrip("/")
 
 
-def _relative_key(root: str):
-    prefix = qualified_root(root) + "/"
-    return F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+def _list_folders(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = _storage(root)
+        for folder in itertools.chain.from_iterable(b["key"].to_pylist() for b in batches):
+            found = store.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/")))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([f.path[len(top) + 1:] for f in found], pa.string()), pa.array([f.type == fs.FileType.Directory for f in found], pa.bool_()),
+                pa.array([f.size for f in found], pa.int64()), pa.array([f.mtime_ns and f.mtime_ns // 1000 for f in found], pa.int64()),
+            ], ["key", "is_folder", "size", "micros"])
+
+    return entries
 
 
 def object_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: key (relative, '/'-separated), size, last_modified."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        _relative_key(root).alias("key"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("last_modified"),
-    )
+    """Every file under ``root``, whatever its name: key (relative, '/'-separated), size, last_modified.
+
+    Folders are listed level by level, each by one task; no key passes through the driver.
+    """
+    levels, folders = [], spark.createDataFrame([("",)], "key string")
+    while not levels or not folders.isEmpty():
+        found = folders.repartition("key").mapInArrow(_list_folders(root), "key string, is_folder boolean, size bigint, micros bigint").checkpoint()
+        levels.append(found.filter(~F.col("is_folder")))
+        folders = found.filter("is_folder").select("key")
+    return reduce(DataFrame.unionAll, levels).select("key", "size", F.timestamp_micros("micros").alias("last_modified"))
 
 
 def latest_object(listing: DataFrame) -> DataFrame:
@@ -53,27 +66,25 @@ def latest_object(listing: DataFrame) -> DataFrame:
     return top
 
 
-def document_scan(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Bytes of the listed keys under ``root``. Keys match literally; missing
-    keys give no row."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    prefix = qualified_root(root) + "/"
-    wanted = [prefix + k for k in keys]
-    return files.filter(F.col("path").isin(wanted)).select(
-        _relative_key(root).alias("source_file"), "content"
-    )
+def _read_documents(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = _storage(root)
+        for key in itertools.chain.from_iterable(b["key"].to_pylist() for b in batches):
+            if store.get_file_info(f"{top}/{key}").type == fs.FileType.File:
+                with store.open_input_stream(f"{top}/{key}") as file:
+                    yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([file.read()], pa.binary())], ["source_file", "content"])
+
+    return contents
 
 
-def listed_documents(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
-    """Bytes of every object of ``listing`` (column ``key``) under ``root``.
+def document_scan(root: str, keys: DataFrame) -> DataFrame:
+    """Bytes of the documents that ``keys`` (column ``key``) names under ``root``.
 
-    The selection is a join with the listing, so no key list passes through
-    the driver however large the archive is.
+    Keys match literally; missing keys give no row. Each task opens its own documents, one at a time, so neither a
+    list of keys nor a listing of the folder is needed.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    keys = listing.select(F.col("key").alias("source_file"))
-    docs = files.select(_relative_key(root).alias("source_file"), "content")
-    return docs.join(keys, "source_file", "left_semi")
+    named = keys.select("key").distinct()
+    return named.mapInArrow(_read_documents(root), "source_file string, content binary")
 
 
 def decode_word_dumps(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -119,6 +119,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = f"{zlib.crc32(self.root.encode()):08x}" if namespace is None else namespace
         self.log_path = f"{self.root}/_locations"
+        self._made: dict[str, list[str]] = {}  # folders written by this object, with their parts
 
     def full_name(self, layer: str, name: str) -> str:
         """Catalog name of a table or view."""
@@ -193,6 +194,7 @@ class Warehouse:
         schema = TABLE_SCHEMAS.get((layer, name))
         df = new.rows if isinstance(new, Change) else new
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema]) if schema else df
+        self._made[folder] = []
         entry = {"layer": layer, "name": name, "object": "table", "location": folder, "definition": None, "version": version,
                  "written": folder}
         if isinstance(new, Change) or (layer, name) in PARTS:
@@ -211,6 +213,7 @@ class Warehouse:
         version = folder.rsplit("/", 1)[1]
         found = self.spark.read.schema("part string").parquet(folder).distinct().collect()
         parts = {r["part"]: f"{version}/part={r['part']}" for r in found}
+        self._made[folder] = [f"{folder.rsplit('/', 1)[0]}/{place}" for place in parts.values()]
         if change is not None:
             current = self._current_entries(layer, name)
             old = json.loads(current[0]["definition"] or "{}") if current else {}
@@ -268,6 +271,30 @@ class Warehouse:
         self._record([entry])
         self._register(entry)
 
+    def remove_unused(self) -> int:
+        """Delete what this object wrote and no table consists of any more; returns the number of folders deleted.
+
+        Versions written by others, or under a name given by :meth:`keep_version`, stay. DataFrames that still read an
+        older version fail afterwards.
+        """
+        used = set()
+        for entry in self._current_entries():
+            if entry["object"] == "table":
+                places = json.loads(entry["definition"]) if entry["definition"] else {}
+                used |= {f"{entry['location'].split('/{')[0]}/{place}" for place in places.values()} or {entry["location"]}
+        files = self.spark._jvm.org.apache.hadoop.fs
+        removed = 0
+        for folder, parts in list(self._made.items()):
+            if folder in used or any(part in used for part in parts):
+                unused = [part for part in parts if part not in used] if folder not in used else []
+            else:
+                unused = [folder]
+                del self._made[folder]
+            for place in unused:
+                path = files.Path(place)
+                removed += bool(path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True))
+        return removed
+
     def publish_view(self, layer: str, name: str, sql: str) -> None:
         """Create or replace a live view; it reads the current tables on every query.
 
