@@ -44,22 +44,21 @@ def double_counted(raw: DataFrame) -> DataFrame:
         "txn_date", "payee", "amount", "rows", "files", excess.alias("excess_rows"), (excess * F.col("amount")).cast(MONEY_SUM).alias("excess_amount"))
 
 
-def category_month_forecast(raw_expense: DataFrame, memory: int = 12, half_life: float = 3.0) -> DataFrame:
+def category_month_forecast(raw_expense: DataFrame, memory: int = 12) -> DataFrame:
     """Expected expense of each category in the month after the last one.
 
-    The forecast is the mean of the last ``memory`` months, recent ones weighing more (half as much every
-    ``half_life`` months); months without a row count as zero from the category's first month on. The last month of the
-    table may be incomplete; leave it out if it is. Returns category, txn_year, txn_month, forecast and months used.
+    The forecast is the median of the last ``memory`` months, which single large purchases do not move; months
+    without a row count as zero from the category's first month on. The last month of the
+    table may be incomplete; leave it out if it is. Returns category, txn_year, txn_month, forecast and the number of months used.
     """
     month = (F.year("txn_date") * 12 + F.month("txn_date") - 1).alias("month")
-    spent = raw_expense.groupBy(primary_category("category").alias("category"), month).agg(F.sum("amount").alias("amount"))
-    ahead = F.max("month").over(Window.partitionBy()) + 1  # one row per category and month
-    spent = spent.withColumn("next", ahead)
+    spent = raw_expense.groupBy(primary_category("category").alias("category"), month).agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    spent = spent.withColumn("next", F.max("month").over(Window.partitionBy()) + 1)  # one row per category and month
     age = F.col("next") - F.col("month")
-    n = F.least(F.max(age), F.lit(memory))
-    decay = 0.5 ** (1 / half_life)
-    weights = (1 - F.pow(F.lit(decay), n)) / (1 - decay)
-    weighted = F.sum(F.when(age <= memory, F.col("amount").cast("double") * F.pow(F.lit(decay), age - 1)).otherwise(0.0))
-    out = spent.groupBy("category", "next").agg((weighted / weights).alias("forecast"), n.cast("int").alias("months"))
-    return out.select("category", F.floor(F.col("next") / 12).cast("int").alias("txn_year"), (F.col("next") % 12 + 1).cast("int").alias("txn_month"),
-                      F.round("forecast", 2).cast(MONEY_SUM).alias("forecast"), "months")
+    found = spent.groupBy("category", "next").agg(
+        F.least(F.max(age), F.lit(memory)).cast("int").alias("months"), F.collect_list(F.when(age <= memory, F.col("amount"))).alias("amounts"))
+    empty = F.array_repeat(F.lit(0).cast(MONEY_SUM), F.col("months") - F.size("amounts"))
+    ordered = F.array_sort(F.concat("amounts", empty))
+    middle = [ordered[F.floor((F.col("months") + i) / 2).cast("int")] for i in (-1, 0)]
+    return found.select("category", F.floor(F.col("next") / 12).cast("int").alias("txn_year"), (F.col("next") % 12 + 1).cast("int").alias("txn_month"),
+                        ((middle[0] + middle[1]) / 2).cast(MONEY_SUM).alias("forecast"), "months")

@@ -96,3 +96,26 @@ def test_page_coverage_agrees_with_rows_and_lost_dates(spark, data_dir):
             assert r.pages == pages[r.source_file]
             assert r.rows == rows[r.source_file]
             assert r.date_words == rows[r.source_file] + lost[r.source_file]
+
+
+def test_printed_totals_against_rows_above_them(spark):
+    """A made-up statement: rows before, between and after totals, one of them on the next page."""
+    header = [("Дата", 10), ("Контрагент", 60), ("Категория", 120), ("Описание", 180), ("Наличность", 240), ("Сумма", 300)]
+    pages = {1: [("title", 20), ("header", 40), ("5,00", 60), ("7,50", 90), ("total 12,50", 120)], 2: [("title", 20), ("header", 40), ("3,00", 60)],
+             3: [("total 4,00", 15), ("title", 20), ("header", 40), ("9,00", 60), ("total", 100), ("title", 110), ("header", 130), ("1,00", 150)]}
+    words = []
+    for page, lines in pages.items():
+        found = []
+        for what, top in lines:
+            if what == "title":
+                found.append(("Расход", 10, top))
+            elif what == "header":
+                found += [(text, x, top) for text, x in header]
+            elif what.startswith("total"):
+                found += [("Итого", 10, top), *[(f"{amount} ₽", 300, top) for amount in what.split()[1:]]]
+            else:
+                found += [("01.02.2024", 10, top), ("Лавка", 60, top), (f"{what} ₽", 300, top)]
+        words += [("doc", page, i + 1, text, float(x), float(top)) for i, (text, x, top) in enumerate(found)]
+    table = spark.createDataFrame(words, "source_file string, page int, word_seq int, text string, x0 double, top double")
+    found = {tuple(r)[1:3]: tuple(None if v is None else float(v) for v in tuple(r)[3:]) for r in StatementLayout(table).printed_totals_check.collect()}
+    assert found == {(1, 120): (12.5, 12.5, 2, 1), (3, 15): (4, 3, 1, 0), (3, 100): (None, 9, 1, 0), (None, None): (None, 1, 1, 0)}

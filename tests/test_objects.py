@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallyframe.sources.objects import decode_pdf_documents, decode_word_dumps
+from tallyframe.sources.objects import decode_pdf_documents, decode_word_dumps, document_scan, object_listing
 
 GOOD = '{"pages":[{"page":1,"words":[["Дата",1.5,20],["12",3,4.25]]},{"page":2,"words":[]}]}'
 #: Deliberately damaged dumps, made up for this test.
@@ -85,3 +85,19 @@ def test_damaged_pdf_leaves_the_others_alone(spark, tmp_path):
     assert sorted(tuple(r) for r in words.collect()) == [
         ("a", 1, 1, "x", 0.0, 7.0), ("a", 1, 2, "y", 1.0, 7.0), ("a", 2, 1, "z", 0.0, 7.0), ("d", 1, 1, "last", 0.0, 7.0)]
     assert sorted(tuple(r) for r in bad.collect()) == [("b", "not_pdf"), ("c", "not_pdf")]
+
+
+def test_every_file_is_listed_and_read_by_its_exact_name(spark, tmp_path):
+    files = {"a/b [1].pdf": b"one", "_hidden/_x": b"22", "a/.x": b"333", "empty.pdf": b"", "ж/é, %20.PDF": b"4444"}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    listing = object_listing(spark, str(tmp_path))
+    assert {r["key"]: r["size"] for r in listing.collect()} == {name: len(content) for name, content in files.items()}
+    assert min(r["last_modified"] for r in listing.collect()).year > 2020
+    keys = listing.select("key").unionAll(spark.createDataFrame([("a/*",), ("a",), ("none",)], "key string"))
+    assert {r["source_file"]: bytes(r["content"]) for r in document_scan(f"file:{tmp_path}/", keys).collect()} == files
+
+
+def test_empty_folder_has_no_objects(spark, tmp_path):
+    assert object_listing(spark, str(tmp_path)).count() == 0
