@@ -120,33 +120,29 @@ def distinct_raw_keys(raw: DataFrame) -> DataFrame:
 def batch_status(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each file may be loaded into each raw table.
 
-    ``rows`` are extracted or parsed rows (source_file, kind, date or txn_date,
-    amount); ``files`` lists every file of the run. A NULL date rejects the file
+    ``rows`` are conformed rows; ``files`` lists every file of the run. A NULL date rejects the file
     for both tables; a NULL amount rejects it for the table of that row's kind.
-    Returns source_file, table_name, status ('loaded' or 'rejected') and reason.
+    Returns source_file, table_name, status ('loaded' or 'rejected'), reason, and how many
+    rows are to blame (bad_rows) with the first of them (first_bad_row_seq).
     """
-    date_col = "txn_date" if "txn_date" in rows.columns else "date"
-    per_file = rows.groupBy("source_file").agg(
-        F.count_if(F.col(date_col).isNull()).alias("null_dates"),
-        *[
-            F.count_if((F.col("kind") == F.lit(k)) & F.col("amount").isNull()).alias(f"null_amounts_{k}")
-            for k in KINDS
-        ],
-    )
+    bad_date = F.col("txn_date").isNull()
+    bad_amount = {k: (F.col("kind") == F.lit(k)) & F.col("amount").isNull() for k in KINDS}
+
+    def blame(bad: Column) -> Column:
+        return F.struct(F.count_if(bad).alias("rows"), F.min(F.when(bad, F.col("row_seq"))).alias("first"))
+
+    per_file = rows.groupBy("source_file").agg(blame(bad_date).alias("dates"), *[blame(bad_amount[k]).alias(k) for k in KINDS])
     f = files.select("source_file").distinct().join(per_file, "source_file", "left")
-    tables = F.explode(F.array(*[F.lit(k) for k in KINDS])).alias("table_name")
-    f = f.select("*", tables)
-    null_dates = F.coalesce(F.col("null_dates"), F.lit(0))
-    null_amounts = F.coalesce(
-        F.when(F.col("table_name") == "expense", F.col("null_amounts_expense")).otherwise(F.col("null_amounts_income")),
-        F.lit(0),
-    )
-    reason = F.when(null_dates > 0, F.lit("null_date")).when(null_amounts > 0, F.lit("null_amount"))
+    f = f.select("source_file", "dates", F.inline(F.array(*[F.struct(F.lit(k).alias("table_name"), F.col(k).alias("amounts")) for k in KINDS])))
+    reason = F.when(F.col("dates.rows") > 0, F.lit("null_date")).when(F.col("amounts.rows") > 0, F.lit("null_amount"))
+    blamed = F.when(reason == "null_date", F.col("dates")).when(reason == "null_amount", F.col("amounts"))
     return f.select(
         "source_file",
         "table_name",
         F.when(reason.isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
+        F.coalesce(blamed["rows"], F.lit(0)).alias("bad_rows"),
+        blamed["first"].alias("first_bad_row_seq"),
     )
 
 

@@ -70,18 +70,21 @@ def load_files(
 
     ``conformed`` holds the conformed rows of all files. A file with a NULL
     date is rejected for both tables, a NULL amount rejects it for that row's
-    table; rejected files change nothing. ``refused`` (source_file, reason)
-    rejects further files for both tables, such as undecodable documents.
+    table; rejected files change nothing. ``refused`` (source_file)
+    names undecodable documents, which are rejected for both tables.
     ``months`` (yyyy-MM, by kind) limits the resulting tables; files are still judged by all their rows.
     """
     status = batch_status(conformed, files)
     if refused is not None:
-        extra = refused.select("source_file", F.col("reason").alias("_refused"))
+        gone = F.col("_refused").isNotNull()
+        extra = refused.select("source_file", F.lit("undecodable").alias("_refused")).distinct()
         status = status.join(extra, "source_file", "left").select(
             "source_file",
             "table_name",
-            F.when(F.col("_refused").isNotNull(), F.lit("rejected")).otherwise(F.col("status")).alias("status"),
+            F.when(gone, F.lit("rejected")).otherwise(F.col("status")).alias("status"),
             F.coalesce(F.col("_refused"), F.col("reason")).alias("reason"),
+            F.when(gone, F.lit(0)).otherwise(F.col("bad_rows")).alias("bad_rows"),
+            F.when(~gone, F.col("first_bad_row_seq")).alias("first_bad_row_seq"),
         )
     status = status.checkpoint(eager=True)
     ordered = files.select("source_file", "load_order")
@@ -91,7 +94,7 @@ def load_files(
         rows = (initial[kind], conformed) if months is None else [in_months(df, months[kind]) for df in (initial[kind], conformed)]
         tables[kind] = apply_file_loads(*rows, per_table, kind, load_time)
     report = rows_written(conformed, status)
-    return LoadResult(tables=tables, report=report.join(status.select("source_file", "table_name", "reason"),
+    return LoadResult(tables=tables, report=report.join(status.drop("status"),
                                                         ["source_file", "table_name"]))
 
 
@@ -100,7 +103,7 @@ def _require_stored_raw(tables: dict[str, DataFrame]) -> None:
         require_contract(df.withColumn("row_seq", F.lit(0)), STORED_RAW, ["row_seq"], f"raw.{kind}")
 
 
-#: Files that loads refused, with table and reason; every load adds a part to it in the switch that stores its rows.
+#: Files that loads refused, with table, reason, rows to blame and time; every load adds a part to it in the switch that stores its rows.
 REFUSED_FILES = ("raw", "refused_files")
 
 

@@ -495,6 +495,15 @@ def ingest_statement_archive(spark, folder):
     return result.union()
 
 
+def refused_documents(spark, folder):
+    """The stored report of documents that a load of all of them refused, damaged ones included."""
+    wh = _fresh_warehouse(spark, folder)
+    documents = table(spark, folder, "statement_blobs").select("source_file", "content")
+    listing = _objects(spark, folder).join(documents.select(F.col("source_file").alias("key")), "key", "left_semi")
+    jobs.ingest_documents(listing, documents, {}, _load_time(), wh)
+    return wh.table(*jobs.REFUSED_FILES).select("source_file", "table_name", "reason", "bad_rows", "first_bad_row_seq")
+
+
 def statements_to_month_spend(spark, folder):
     wh = _fresh_warehouse(spark, folder)
     initial = {k: wh.table(*jobs.RAW_TABLES[k]) for k in KINDS}
