@@ -28,7 +28,7 @@ from tallyframe.operators.quality import TableContract, require_contract
 from tallyframe.profile import DEFAULT_PROFILE, LayoutProfile
 from tallyframe.schemas import KINDS, RAW_COLUMNS, RAW_KEY
 from tallyframe.sources.objects import decode_word_dumps, latest_object
-from tallyframe.sources.warehouse import Change, Warehouse, month_part
+from tallyframe.sources.warehouse import MONTHS, YEARS, Change, Warehouse, period
 
 RAW_TABLES = {"expense": ("raw", "expense"), "income": ("raw", "income")}
 FACT_TABLES = {"expense": ("stage", "fact_expense"), "income": ("stage", "fact_income")}
@@ -64,7 +64,7 @@ def load_files(
     files: DataFrame,
     load_time: Column,
     refused: DataFrame | None = None,
-    months: dict[str, tuple[str, ...]] | None = None,
+    periods: dict[str, tuple[str, ...]] | None = None,
 ) -> LoadResult:
     """Apply every file of ``files`` (source_file, load_order) in load order.
 
@@ -72,7 +72,7 @@ def load_files(
     date is rejected for both tables, a NULL amount rejects it for that row's
     table; rejected files change nothing. ``refused`` (source_file)
     names undecodable documents, which are rejected for both tables.
-    ``months`` (yyyy-MM, by kind) limits the resulting tables; files are still judged by all their rows.
+    ``periods`` (years or months, by kind) limits the resulting tables; files are still judged by all their rows.
     """
     status = batch_status(conformed, files)
     if refused is not None:
@@ -91,7 +91,7 @@ def load_files(
     tables = {}
     for kind in KINDS:
         per_table = ordered.join(status.filter(F.col("table_name") == F.lit(kind)), "source_file")
-        rows = (initial[kind], conformed) if months is None else [in_months(df, months[kind]) for df in (initial[kind], conformed)]
+        rows = (initial[kind], conformed) if periods is None else [in_periods(df, periods[kind]) for df in (initial[kind], conformed)]
         tables[kind] = apply_file_loads(*rows, per_table, kind, load_time)
     report = rows_written(conformed, status)
     return LoadResult(tables=tables, report=report.join(status.drop("status"),
@@ -133,22 +133,25 @@ def commit_raw(warehouse: Warehouse | None, result: LoadResult) -> LoadResult:
     return LoadResult(tables=_publish_raw(warehouse, result.tables, report), report=report)
 
 
-def touched_months(current: dict[str, DataFrame], conformed: DataFrame, files: DataFrame) -> dict[str, tuple[str, ...]]:
-    """For each raw table, the months that loading ``files`` can change: those of their rows and of the rows they own now."""
-    written = conformed.filter(F.col("txn_date").isNotNull()).select("kind", month_part().alias("month"))
+def touched_periods(warehouse: Warehouse, current: dict[str, DataFrame], conformed: DataFrame, files: DataFrame) -> dict[str, tuple[str, ...]]:
+    """For each raw table, the stored parts that loading ``files`` can change: those of their rows and of the rows they own now."""
+    part = period(warehouse.grain(*RAW_TABLES["expense"])).alias("part")
+    written = conformed.filter(F.col("txn_date").isNotNull()).select("kind", part)
     for kind in KINDS:
         owned = current[kind].join(files.select("source_file").distinct(), "source_file", "left_semi")
-        written = written.unionByName(owned.select(F.lit(kind).alias("kind"), month_part().alias("month")))
-    found = written.distinct().collect()  # one short row per table and calendar month
-    return {kind: tuple(sorted(r["month"] for r in found if r["kind"] == kind)) for kind in KINDS}
+        written = written.unionByName(owned.select(F.lit(kind).alias("kind"), part))
+    found = written.distinct().collect()  # one short row per table and year or month
+    return {kind: tuple(sorted(r["part"] for r in found if r["kind"] == kind)) for kind in KINDS}
 
 
-def in_months(rows: DataFrame, months: tuple[str, ...]) -> DataFrame:
-    """Rows of the given months (yyyy-MM). The range on the date itself lets the scan skip other files."""
-    if not months:
+def in_periods(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
+    """Rows of the given years or periods. The range on the date itself lets the scan skip other files."""
+    if not periods:
         return rows.filter(F.lit(False))
-    from_day, to_day = (F.to_date(F.lit(f"{m}-01")) for m in (min(months), max(months)))
-    return rows.filter((F.col("txn_date") >= from_day) & (F.col("txn_date") <= F.last_day(to_day)) & month_part().isin(*months))
+    by_month = len(periods[0]) == len(MONTHS)
+    from_day, last = (F.to_date(F.lit(f"{p}-01" if by_month else f"{p}-01-01")) for p in (min(periods), max(periods)))
+    in_range = (F.col("txn_date") >= from_day) & (F.col("txn_date") < F.add_months(last, 1 if by_month else 12))
+    return rows.filter(in_range & F.substring(F.col("txn_date").cast("string"), 1, len(periods[0])).isin(*periods))
 
 
 def load_into(
@@ -158,21 +161,21 @@ def load_into(
     load_time: Column,
     refused: DataFrame | None = None,
 ) -> LoadResult:
-    """Load files into the stored raw tables, rewriting only the months that they change.
+    """Load files into the stored raw tables, rewriting only the periods that they change.
 
     The report of refused files is stored in the same switch.
     """
     current = {k: warehouse.table(*RAW_TABLES[k]) for k in KINDS}
-    months = touched_months(current, conformed, files)
-    return publish_months(warehouse, load_files(current, conformed, files, load_time, refused, months), months)
+    periods = touched_periods(warehouse, current, conformed, files)
+    return publish_periods(warehouse, load_files(current, conformed, files, load_time, refused, periods), periods)
 
 
-def publish_months(warehouse: Warehouse, result: LoadResult, months: dict[str, tuple[str, ...]],
+def publish_periods(warehouse: Warehouse, result: LoadResult, periods: dict[str, tuple[str, ...]],
                    further: dict[tuple[str, str], DataFrame | Change] | None = None, markers: tuple[str, ...] = ()) -> LoadResult:
-    """Store the given months of both raw tables, with the refusals of the report."""
+    """Store the given periods of both raw tables, with the refusals of the report."""
     report = result.report.checkpoint(eager=True)
     kinds = {RAW_TABLES[k]: k for k in KINDS}
-    warehouse.publish({RAW_TABLES[k]: Change(result.tables[k], months[k]) for k in KINDS} | refused_by(report) | (further or {}), markers,
+    warehouse.publish({RAW_TABLES[k]: Change(result.tables[k], periods[k]) for k in KINDS} | refused_by(report) | (further or {}), markers,
                       check=lambda written: _require_stored_raw({kinds[t]: df for t, df in written.items() if t in kinds}))
     return LoadResult(tables={k: warehouse.table(*RAW_TABLES[k]) for k in KINDS}, report=report)
 
@@ -190,7 +193,7 @@ def load_arrivals(
 
     The raw tables afterwards are those of loading every file of the stream once and whole, in load order, whatever
     batches its rows came in. To this end the stream keeps its rows, its files (source_file, load_order) and the raw tables as
-    they were before its first batch; the latter share their storage with the raw tables. Only the months that the files of this batch touch are
+    they were before its first batch; the latter share their storage with the raw tables. Only the periods that the files of this batch touch are
     computed again. While a stream runs, nothing else may load into the raw tables.
     """
     rows_table, files_table = (("raw", f"stream_{what}_{stream}") for what in ("rows", "files"))
@@ -205,11 +208,11 @@ def load_arrivals(
         known = warehouse.table(*files_table).unionByName(files).groupBy("source_file").agg(F.max("load_order").alias("load_order"))
     start = {k: warehouse.table(*start_tables[k]) for k in KINDS}
     conformed = conform_raw(rows)
-    months = touched_months(start, conformed.join(files.select("source_file").distinct(), "source_file", "left_semi"), files)
-    result = load_files(start, conformed, known, load_time, months=months)
+    periods = touched_periods(warehouse, start, conformed.join(files.select("source_file").distinct(), "source_file", "left_semi"), files)
+    result = load_files(start, conformed, known, load_time, periods=periods)
     result.report = result.report.join(files.select("source_file").distinct(), "source_file", "left_semi")
     kept = {rows_table: Change(parsed, (part,), F.lit(part)), files_table: Change(files, (part,), F.lit(part))}
-    return publish_months(warehouse, result, months, kept, markers)
+    return publish_periods(warehouse, result, periods, kept, markers)
 
 
 def reload_parsed_batches(
@@ -389,17 +392,17 @@ def marts_union(views: dict[str, DataFrame]) -> DataFrame:
         F.lit("expense_day").alias("mart"), F.year("txn_date").cast("int").alias("txn_year"),
         F.month("txn_date").cast("int").alias("txn_month"), "txn_date", "amount",
     )
-    months = [
+    periods = [
         views[m].select(F.lit(m).alias("mart"), "txn_year", "txn_month", F.lit(None).cast("date").alias("txn_date"),
                         "amount")
         for m in ("expense_month", "income_month")
     ]
-    return day.unionByName(months[0]).unionByName(months[1])
+    return day.unionByName(periods[0]).unionByName(periods[1])
 
 
-def seed_warehouse(spark: SparkSession, root: str, raw_expense: DataFrame, raw_income: DataFrame) -> Warehouse:
-    """A warehouse at ``root`` whose raw tables start as the given frames."""
-    wh = Warehouse(spark, root).create()
+def seed_warehouse(spark: SparkSession, root: str, raw_expense: DataFrame, raw_income: DataFrame, grain: str = YEARS) -> Warehouse:
+    """A warehouse at ``root`` whose raw tables start as the given frames, stored by year or by month."""
+    wh = Warehouse(spark, root, grain=grain).create()
     wh.publish({RAW_TABLES["expense"]: raw_expense, RAW_TABLES["income"]: raw_income})
     return wh
 

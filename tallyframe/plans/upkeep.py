@@ -2,7 +2,7 @@
 
 A recorded load stores the raw tables, the changes it made and its history in one
 switch. The marts and the member registry then follow from the changes; neither
-reads the facts or the months that no load touched.
+reads the facts or the parts of the raw tables that no load touched.
 """
 
 from __future__ import annotations
@@ -67,17 +67,17 @@ def recorded_load(warehouse: Warehouse, parsed: DataFrame, load_time: Column) ->
     names = parsed.select("source_file", F.lit(0).alias("all")).distinct()
     files = star.number_in_order(names, "all", "source_file", "load_no").drop("all").checkpoint()
     ordered = files.withColumnRenamed("load_no", "load_order")
-    months = jobs.touched_months(before, conformed, files)
-    result = jobs.load_files(before, conformed, ordered, load_time, months=months)
+    periods = jobs.touched_periods(warehouse, before, conformed, files)
+    result = jobs.load_files(before, conformed, ordered, load_time, periods=periods)
     result.report = result.report.checkpoint()
     changes = []
     for kind in KINDS:
         status = ordered.join(result.report.filter(F.col("table_name") == kind).select("source_file", "status"), "source_file")
-        found = load.file_changes(jobs.in_months(before[kind], months[kind]), conformed, status, kind, load_time)
+        found = load.file_changes(jobs.in_periods(before[kind], periods[kind]), conformed, status, kind, load_time)
         changes.append(found.withColumnRenamed("load_order", "load_no").withColumn("table_name", F.lit(kind)).checkpoint())
     changes = changes[0].unionByName(changes[1])
     history = _history(result.report, files, changes, before)
-    jobs.publish_months(warehouse, result, months, {CHANGES: changes, HISTORY: history})
+    jobs.publish_periods(warehouse, result, periods, {CHANGES: changes, HISTORY: history})
     return RecordedLoad(before, warehouse.table(*CHANGES), warehouse.table(*HISTORY))
 
 

@@ -3,7 +3,7 @@ whose tables live at explicit locations under one root folder.
 
 Parquet tables have no row-level writes, so new contents are validated, written
 to a fresh version directory, and the catalog table is pointed at that directory.
-The raw tables are stored in parts, one per month: a :class:`Change` writes only
+The raw tables are stored in parts, one per year or month: a :class:`Change` writes only
 the parts that it names, and the table then consists of these and of the older
 directories of all other parts. Readers of the old version are
 unaffected and a failed write leaves the table as it was. Every switch is
@@ -42,13 +42,15 @@ TABLE_SCHEMAS = {
     ("stage", "fact_income"): schemas.FACT,
 }
 
-def month_part() -> Column:
-    """The part of a raw table that a row is stored in."""
-    return F.date_format("txn_date", "yyyy-MM")
+#: Tables stored in parts by transaction date.
+PARTS = {("raw", "expense"), ("raw", "income")}
+#: Lengths of a part, as date patterns. Months suit ledgers of many millions of rows; below that, files would be tiny.
+YEARS, MONTHS = "yyyy", "yyyy-MM"
 
 
-#: Tables stored in parts, and the part of each row.
-PARTS = {("raw", "expense"): month_part, ("raw", "income"): month_part}
+def period(grain: str) -> Column:
+    """The part of a raw table that a row is stored in."""
+    return F.date_format("txn_date", grain)
 
 
 @dataclass(frozen=True)
@@ -114,8 +116,9 @@ class Warehouse:
     follows from the root; a new session that knows the root finds the same names.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None, grain: str = YEARS):
         self.spark = spark
+        self.default_grain = grain  # for raw tables written as a whole; changes keep to that of their table
         self.root = root.rstrip("/")
         self.namespace = f"{zlib.crc32(self.root.encode()):08x}" if namespace is None else namespace
         self.log_path = f"{self.root}/_locations"
@@ -199,15 +202,18 @@ class Warehouse:
                  "written": folder}
         if isinstance(new, Change) or (layer, name) in PARTS:
             parts = self._write_parts(layer, name, out, folder, new if isinstance(new, Change) else None)
-            places = ",".join(sorted(parts.values()))
+            places = ",".join(sorted(parts["parts"].values()))
             entry |= {"location": f"{self.root}/{layer}/{name}/{{{places}}}", "definition": json.dumps(parts)}
         else:
             out.write.mode("errorifexists").parquet(folder)
         return entry
 
-    def _write_parts(self, layer: str, name: str, out: DataFrame, folder: str, change: Change | None) -> dict[str, str]:
+    def _write_parts(self, layer: str, name: str, out: DataFrame, folder: str, change: Change | None) -> dict:
         """Write the rows by part; returns the folder of every part of the table, below the table's own."""
-        part = change.part if change is not None and change.part is not None else PARTS[layer, name]()
+        old, grain = {}, self.default_grain
+        if change is not None:
+            old, grain = self._stored_parts(self._current_entries(layer, name))
+        part = change.part if change is not None and change.part is not None else period(grain)
         # Rebalancing splits a large part over several tasks and keeps small ones together.
         out.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         version = folder.rsplit("/", 1)[1]
@@ -215,13 +221,22 @@ class Warehouse:
         parts = {r["part"]: f"{version}/part={r['part']}" for r in found}
         self._made[folder] = [f"{folder.rsplit('/', 1)[0]}/{place}" for place in parts.values()]
         if change is not None:
-            current = self._current_entries(layer, name)
-            old = json.loads(current[0]["definition"] or "{}") if current else {}
             parts = {p: place for p, place in old.items() if p and p not in change.parts} | parts
         if not parts:  # a table needs a file to carry its columns
             out.limit(0).write.parquet(f"{folder}/empty")
             parts = {"": f"{version}/empty"}
-        return parts
+        return {"grain": grain, "parts": parts}
+
+    def _stored_parts(self, entries: list[dict]) -> tuple[dict[str, str], str]:
+        """Folder of each part of a table, and the grain of its dates."""
+        if not entries or not entries[0]["definition"]:
+            return {}, self.default_grain
+        stored = json.loads(entries[0]["definition"])
+        return stored["parts"], stored["grain"]
+
+    def grain(self, layer: str, name: str) -> str:
+        """How long the parts of a stored raw table are."""
+        return self._stored_parts(self._current_entries(layer, name))[1]
 
     # -- writes ----------------------------------------------------------------
 
@@ -280,7 +295,7 @@ class Warehouse:
         used = set()
         for entry in self._current_entries():
             if entry["object"] == "table":
-                places = json.loads(entry["definition"]) if entry["definition"] else {}
+                places, _ = self._stored_parts([entry])
                 used |= {f"{entry['location'].split('/{')[0]}/{place}" for place in places.values()} or {entry["location"]}
         files = self.spark._jvm.org.apache.hadoop.fs
         removed = 0

@@ -11,6 +11,7 @@ import pytest
 from tallyframe import schemas
 from tallyframe.plans import jobs, upkeep
 from tallyframe.schemas import KINDS, RAW_COLUMNS
+from tallyframe.sources.warehouse import MONTHS
 
 OLD = dt.datetime(2020, 1, 1)
 NOW = dt.datetime(2027, 1, 1)
@@ -70,7 +71,7 @@ def plain(frame):
 def loaded(spark):
     raw, parsed = made_up()
     frames = {k: spark.createDataFrame([(d, row[0], c, row[1], e, a, row[2], row[3]) for (d, c, e, a), row in raw[k].items()], schemas.RAW) for k in KINDS}
-    warehouse = jobs.seed_warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), frames["expense"], frames["income"])
+    warehouse = jobs.seed_warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), frames["expense"], frames["income"], MONTHS)
     upkeep.store_marts(warehouse)
     before = {k: warehouse.location("raw", k) for k in KINDS}
     recorded = upkeep.recorded_load(warehouse, spark.createDataFrame(parsed, schemas.PARSED), jobs.load_time_literal(NOW))
@@ -87,7 +88,7 @@ def test_history_is_that_of_single_loads(loaded):
 
 def test_untouched_month_stays_in_place(loaded):
     warehouse, _, before, _, _ = loaded
-    old = [place for place in before["expense"].split("{")[1].rstrip("}").split(",") if "2021-05" in place]
+    old = [place for place in before["expense"].split("{")[1].rstrip("}").split(",") if "=2021-05" in place]
     assert old and old[0] in warehouse.location("raw", "expense")
 
 
