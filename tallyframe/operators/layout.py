@@ -1,13 +1,13 @@
 """Rebuilding transaction tables from the positioned words of statement pages.
 
 The input is one table holding the words of every document:
-(source_file, page, word_seq, text, x0, top). Words are hash-partitioned once
-by (source_file, page); every per-page step groups, windows or joins on keys
-that start with that pair, so the page partitioning is reused instead of
-shuffling the words again. Only small derived tables (headers, blocks,
-anchors) take part in the document-wide scans, and those are chunked by page
-(:mod:`tallyframe.operators.scan`) so that one very large document still
-spreads over many tasks.
+(source_file, page, word_seq, text, x0, top). A first pass reduces the words to
+lines on the way from the scan and keeps only headers, titles and totals. Their
+blocks and columns form one short row per page, which a second pass joins to the
+words. That join and everything after it works on whole pages, so the words are
+shuffled once and never written. Document-wide scans see only headers and row
+anchors, and are chunked by page (:mod:`tallyframe.operators.scan`) so that one
+very large document still spreads over many tasks.
 
 Pipeline, per page:
 
@@ -46,6 +46,12 @@ from tallyframe.profile import DEFAULT_PROFILE, LayoutProfile
 PAGE = ["source_file", "page"]
 BLOCK = ["source_file", "page", "header_top"]
 TEXT_CELLS = ["date", "payee", "description", "amount"]
+WORD = "struct<column: string, top: double, x0: double, word_seq: int, text: string>"
+
+
+def _is_anchor() -> Column:
+    """Whether a placed word starts a transaction row."""
+    return (F.col("column") == F.lit("date")) & is_date(F.col("text"))
 
 
 def _sorted_words(words: Column, column: str) -> Column:
@@ -128,7 +134,7 @@ class StatementLayout:
     # -- words and lines --------------------------------------------------
 
     @cached_property
-    def marked_words(self) -> DataFrame:
+    def words(self) -> DataFrame:
         """Words as read, with matching form and line."""
         return (
             self._words.select("source_file", "page", "word_seq", "text", "x0", "top")
@@ -136,64 +142,56 @@ class StatementLayout:
             .withColumn("line_top", F.bround("top", 0).cast("bigint"))
         )
 
-    @cached_property
-    def words(self) -> DataFrame:
-        """Marked words partitioned by page, for the steps that join them."""
-        return self._shared(self.marked_words.repartition(*PAGE))
-
     @cached_property
     def lines(self) -> DataFrame:
-        return self._lines_of(self.words)
+        """Lines with what their words say about them, combined on the way from the scan."""
+        p = self.profile
+        norm = F.col("norm")
 
-    @cached_property
-    def scanned_lines(self) -> DataFrame:
-        """The same lines, combined on the way from the scan, for queries that need nothing else."""
-        return self._lines_of(self.marked_words)
+        def has(*tokens: str) -> Column:
+            return F.bool_or(norm.isin(*tokens))
 
-    def _lines_of(self, words: DataFrame) -> DataFrame:
-        p = self.profile
-        lines = words.groupBy(*PAGE, "line_top").agg(
+        column = F.try_element_at(F.create_map(*[F.lit(x) for kv in p.header_aliases.items() for x in kv]), norm)
+        lines = self.words.groupBy(*PAGE, "line_top").agg(
             F.array_sort(F.collect_set("norm")).alias("tokens"),
             F.count(F.lit(1)).cast("int").alias("n_words"),
             F.min_by("top", "word_seq").alias("first_top"),
             F.min_by("top", F.struct("x0", "word_seq")).alias("left_top"),
-            F.collect_list(F.when(F.col("norm") == F.lit(p.totals_token), F.col("top"))).alias("totals_tops"),
-        )
-
-        def has(token: str) -> Column:
-            return F.array_contains(F.col("tokens"), F.lit(token))
-
-        is_header = has(p.header_date_token) & has(p.header_amount_token)
-        skip = has(p.skip_tokens[0])
-        for token in p.skip_tokens[1:]:
-            skip = skip | has(token)
-        skip = skip | (has(p.skip_token_pair[0]) & has(p.skip_token_pair[1]))
-        title_kind = (
-            F.when(has(p.expense_token), F.lit("expense"))
-            .when(has(p.income_token), F.lit("income"))
-            .when(skip, F.lit("skip"))
-        )
-        return lines.withColumn("is_header", is_header).withColumn(
-            "title_kind", F.when(~F.col("is_header"), title_kind)
-        )
+            F.collect_list(F.when(norm == F.lit(p.totals_token), F.col("top"))).alias("totals_tops"),
+            F.collect_list(F.when(column.isNotNull(), F.struct("x0", "word_seq", column.alias("column")))).alias("names"),
+            (has(p.header_date_token) & has(p.header_amount_token)).alias("is_header"),
+            has(p.expense_token).alias("says_expense"),
+            has(p.income_token).alias("says_income"),
+            has(*p.skip_tokens).alias("says_transfer"),
+            (has(p.skip_token_pair[0]) & has(p.skip_token_pair[1])).alias("says_sale"),
+            F.bool_or(is_date(F.col("text"))).alias("is_dated"),
+        )
+        is_title = ~F.col("is_header") if p.dated_titles else ~F.col("is_header") & ~F.col("is_dated")
+        kind = (
+            F.when(F.col("says_expense"), F.lit("expense"))
+            .when(F.col("says_income"), F.lit("income"))
+            .when(F.col("says_transfer"), F.lit(p.transfer_kind))
+            .when(F.col("says_sale"), F.lit("skip"))
+        )
+        return lines.withColumn("title_kind", F.when(is_title, kind))
 
     @cached_property
     def word_lines(self) -> DataFrame:
-        return self.scanned_lines.select(*PAGE, "line_top", "tokens", "n_words", "first_top")
+        return self.lines.select(*PAGE, "line_top", "tokens", "n_words", "first_top")
 
     @cached_property
     def header_lines(self) -> DataFrame:
-        return self.scanned_lines.filter("is_header").select(*PAGE, "line_top", F.col("left_top").alias("header_top"))
+        return self.lines.filter("is_header").select(*PAGE, "line_top", F.col("left_top").alias("header_top"))
 
     @cached_property
     def section_titles(self) -> DataFrame:
-        return self.scanned_lines.filter(F.col("title_kind").isNotNull()).select(
+        return self.lines.filter(F.col("title_kind").isNotNull()).select(
             *PAGE, "line_top", F.col("first_top").alias("title_top"), F.col("title_kind").alias("kind")
         )
 
     @cached_property
     def totals_markers(self) -> DataFrame:
-        return self.marked_words.filter(F.col("norm") == F.lit(self.profile.totals_token)).select(
+        return self.words.filter(F.col("norm") == F.lit(self.profile.totals_token)).select(
             *PAGE, "word_seq", "top"
         )
 
@@ -203,7 +201,7 @@ class StatementLayout:
     def headers(self) -> DataFrame:
         """Every header with its lower bound, its own title kind and the kind
         carried through the document (source_file, page, header_top,
-        line_top, lower, kind).
+        lower, names, kind); names are its column names with their places.
 
         Lines are disjoint bands of ``top``, so every marker of a later line
         lies below every marker of an earlier one. A header's lower bound is
@@ -220,8 +218,8 @@ class StatementLayout:
         )
         lines = self.lines.select(
             *PAGE, "line_top", "is_header", "title_kind",
-            header_y.alias("header_top"), title_y.alias("title_top"), markers.alias("markers"),
-        ).withColumn("first_marker", F.array_min("markers"))
+            header_y.alias("header_top"), title_y.alias("title_top"), markers.alias("markers"), "names",
+        ).filter(F.size("markers") > 0).withColumn("first_marker", F.array_min("markers"))
         down = Window.partitionBy(*PAGE).orderBy("line_top")
         above = down.rowsBetween(Window.unboundedPreceding, -1)
         # A running minimum from the bottom of the page up; a frame that only
@@ -239,8 +237,8 @@ class StatementLayout:
             lines.groupBy(*PAGE, "segment")
             .agg(
                 F.max("header_top").alias("header_top"),
-                F.max(F.when(F.col("is_header"), F.col("line_top"))).alias("line_top"),
                 F.max(F.when(F.col("is_header"), F.col("lower"))).alias("lower"),
+                F.max_by("names", "header_top").alias("names"),
                 F.max_by("title_kind", F.col("title_top")).alias("own_kind"),
             )
             .filter(F.col("header_top").isNotNull())
@@ -262,7 +260,7 @@ class StatementLayout:
     @cached_property
     def kept_blocks(self) -> DataFrame:
         keep = [F.lit(k) for k in self.profile.keep_kinds]
-        return self.headers.filter(F.col("kind").isin(*keep)).select(*BLOCK, "line_top", "lower", "kind")
+        return self.headers.filter(F.col("kind").isin(*keep)).select(*BLOCK, "lower", "kind", "names")
 
     @cached_property
     def section_carry_forward(self) -> DataFrame:
@@ -275,92 +273,60 @@ class StatementLayout:
     # -- block words and columns -----------------------------------------
 
     @cached_property
-    def _block_words(self) -> DataFrame:
-        """Words of kept blocks tagged as header words or body words.
+    def _blocks(self) -> DataFrame:
+        """Kept blocks with their columns (column, left, right), from left to right."""
+        p = self.profile
+        names = F.col("names")
+        last = F.size(names) - 1
 
-        The join key is exactly the page, which the words are partitioned by,
-        so only the small block table moves. A page holds few blocks.
+        def interval(name: Column, i: Column) -> Column:
+            x, before, after = name["x0"], F.get(names, i - 1)["x0"], F.get(names, i + 1)["x0"]
+            left = F.when(i == 0, F.lit(0.0)).when(i == last, (before + x) / 2).otherwise(x)
+            right = F.when(i == last, F.lit(p.far)).when(i == last - 1, (x + after) / 2).otherwise(after)
+            return F.struct(name["column"].alias("column"), left.alias("left"), right.alias("right"))
+
+        blocks = self.kept_blocks.withColumn("names", F.array_sort("names"))
+        return blocks.select(*BLOCK, "kind", "lower", F.transform(names, interval).alias("columns"))
+
+    @cached_property
+    def _pages(self) -> DataFrame:
+        """One row per page with its kept blocks, which are few."""
+        block = F.struct("header_top", "lower", "kind", "columns")
+        return self._blocks.groupBy(*PAGE).agg(F.collect_list(block).alias("blocks"))
+
+    def _body_words(self, pages: DataFrame, dates_only: bool = False) -> DataFrame:
+        """Words below a header and above the block's lower bound, with that block.
+
+        Bodies on a page never overlap, since each ends at the next header at the latest.
         """
         p = self.profile
-        w = self.words.alias("w")
-        b = self.kept_blocks.select(
-            *PAGE,
-            F.col("header_top").alias("b_header_top"),
-            F.col("line_top").alias("b_line_top"),
-            F.col("lower").alias("b_lower"),
-            F.col("kind").alias("b_kind"),
-        )
-        in_header = F.col("line_top") == F.col("b_line_top")
-        in_body = (
-            (F.col("top") > F.col("b_header_top") + F.lit(p.header_gap))
-            & (F.col("top") < F.col("b_lower"))
-            & (F.col("norm") != F.lit(p.totals_token))
-        )
-        joined = w.join(b, PAGE).filter(in_header | in_body)
-        return self._shared(joined.select(
-            *PAGE,
-            F.col("b_header_top").alias("header_top"),
-            F.col("b_kind").alias("kind"),
-            "word_seq",
-            "text",
-            "norm",
-            "x0",
-            "top",
-            in_header.alias("is_header_word"),
-            in_body.alias("is_body_word"),
-        ))
+        top = F.col("top")
+        around = F.filter("blocks", lambda b: (top > b["header_top"] + F.lit(p.header_gap)) & (top < b["lower"]))
+        words = self._words.select(*PAGE, "word_seq", "text", "x0", "top")
+        if dates_only:
+            words = words.filter(is_date(F.col("text")))
+        else:
+            words = words.repartition(*PAGE).filter(normalize_tokens("text") != F.lit(p.totals_token))
+        return words.join(pages, PAGE).withColumn("block", F.get(around, F.lit(0))).filter("block is not null").drop("blocks")
 
     @cached_property
     def block_body(self) -> DataFrame:
-        return self._block_words.filter("is_body_word").select(*BLOCK, "word_seq", "text", "x0", "top")
+        return self._body_words(self._pages).select(*PAGE, "block.header_top", "word_seq", "text", "x0", "top")
 
     @cached_property
     def column_intervals(self) -> DataFrame:
-        p = self.profile
-        aliases = F.create_map(*[F.lit(x) for kv in p.header_aliases.items() for x in kv])
-        hw = self._block_words.filter("is_header_word").withColumn("column", F.try_element_at(aliases, F.col("norm")))
-        hw = hw.filter(F.col("column").isNotNull())
-        across = Window.partitionBy(*BLOCK).orderBy("x0", "word_seq")
-        whole = Window.partitionBy(*BLOCK)
-        hw = (
-            hw.withColumn("i", F.row_number().over(across))
-            .withColumn("n", F.count(F.lit(1)).over(whole))
-            .withColumn("prev_x", F.lag("x0").over(across))
-            .withColumn("next_x", F.lead("x0").over(across))
-        )
-        i, n = F.col("i"), F.col("n")
-        left = (
-            F.when(i == 1, F.lit(0.0))
-            .when(i == n, (F.col("prev_x") + F.col("x0")) / 2)
-            .otherwise(F.col("x0"))
-        )
-        right = (
-            F.when(i == n, F.lit(p.far))
-            .when(i == n - 1, (F.col("x0") + F.col("next_x")) / 2)
-            .otherwise(F.col("next_x"))
-        )
-        return hw.select(*BLOCK, "column", left.alias("left"), right.alias("right"))
+        return self._blocks.select(*BLOCK, F.inline("columns"))
 
-    @cached_property
-    def _assigned(self) -> DataFrame:
-        """Body words with their column: the interval of the word's block with
-        left <= x0 < right. A block has at most one interval per header word."""
-        body = self._block_words.filter("is_body_word").select(*BLOCK, "kind", "word_seq", "text", "x0", "top")
-        intervals = self.column_intervals.select(
-            *PAGE, F.col("header_top").alias("i_header_top"), "column", "left", "right"
-        )
-        inside = (
-            (F.col("header_top") == F.col("i_header_top"))
-            & (F.col("left") <= F.col("x0"))
-            & (F.col("x0") < F.col("right"))
-        )
-        return self._shared(body.join(intervals, PAGE).filter(inside).select(
-            *BLOCK, "kind", "word_seq", "text", "x0", "top", "column"
-        ))
+    def _placed_words(self, pages: DataFrame, dates_only: bool = False) -> DataFrame:
+        """Body words with the column whose left <= x0 < right; columns of a block don't overlap."""
+        x = F.col("x0")
+        inside = F.filter(F.col("block.columns"), lambda c: (c["left"] <= x) & (x < c["right"]))
+        words = self._body_words(pages, dates_only).withColumn("column", F.get(inside, F.lit(0))["column"])
+        return words.filter("column is not null").select("*", "block.header_top", "block.kind").drop("block")
 
     @cached_property
     def assign_columns(self) -> DataFrame:
-        return self._assigned.select(*BLOCK, "word_seq", "column")
+        return self._placed_words(self._pages).select(*BLOCK, "word_seq", "column")
 
     # -- rows --------------------------------------------------------------
 
@@ -370,54 +336,38 @@ class StatementLayout:
 
     @cached_property
     def _anchors(self) -> DataFrame:
-        """Anchors with their block's kind and their row number in the document."""
-        anchors = self._assigned.filter((F.col("column") == F.lit("date")) & is_date(F.col("text")))
-        anchors = anchors.select(*BLOCK, "kind", "word_seq", "top")
+        """Anchors with their row number in the document.
+
+        Only date-shaped words get as far as the join with the blocks.
+        """
+        anchors = self._placed_words(self._pages, dates_only=True).filter(_is_anchor()).select(*BLOCK, "word_seq", "top")
         return self._shared(rank_through_document(
-            anchors, order=["page", "top", "word_seq"], pages_per_chunk=self.profile.pages_per_chunk
+            self._shared(anchors), order=["page", "top", "word_seq"], pages_per_chunk=self.profile.pages_per_chunk
         ))
 
     @cached_property
     def _attached(self) -> DataFrame:
-        """Body words with the anchor word they join (anchor_seq, the anchor's
-        word_seq).
-
-        Anchors at one position are first reduced to the one with the
-        smallest word_seq, which wins every tie there. The band join meets
-        each word only with the anchors of its block within the row
-        tolerance: positions are cut into bands one tolerance high and each
-        anchor is offered to its own band and the two around it. The nearest
-        candidate wins, the upper one on equal distance.
+        """Placed words with the anchor they join (anchor_seq, its word_seq; NULL
+        if none is within the row tolerance) and the rows before their page.
+
+        The nearest anchor above and the nearest below come from two running
+        minima down and up the block. The nearer one wins, the upper one on
+        equal distance, the smallest word_seq among anchors at one position.
         """
-        tol = self.profile.row_tolerance
-        assigned = self._assigned
-        anchors = (
-            assigned.filter((F.col("column") == F.lit("date")) & is_date(F.col("text")))
-            .groupBy(*BLOCK, "top")
-            .agg(F.min("word_seq").alias("a_seq"))
-        )
+        before = self._anchors.groupBy(*PAGE).agg((F.min("row_seq") - 1).alias("rows_before"))
+        words = self._placed_words(self._pages.join(before, PAGE))
+        top, block = F.col("top"), Window.partitionBy(*BLOCK)
+        above = F.min(F.when(_is_anchor(), F.struct((-top).alias("y"), "word_seq"))).over(block.orderBy("top"))
+        below = F.min(F.when(_is_anchor(), F.struct(top.alias("y"), "word_seq"))).over(block.orderBy(F.desc("top")))
 
-        def band(c: Column) -> Column:
-            return F.floor(c / F.lit(tol)).cast("bigint")
+        def reach(anchor: str, y: Column) -> Column:
+            found = F.struct(F.abs(top - y).alias("far"), y.alias("y"), F.col(f"{anchor}.word_seq").alias("seq"))
+            return F.when(F.col(anchor).isNotNull(), found)
 
-        offered = anchors.select(
-            *PAGE,
-            F.col("header_top").alias("a_header_top"),
-            F.col("top").alias("a_top"),
-            "a_seq",
-            F.explode(F.array(*[band(F.col("top")) + F.lit(d) for d in (-1, 0, 1)])).alias("band"),
-        )
-        words = assigned.select(*BLOCK, "word_seq", "text", "x0", "top", "column").withColumn(
-            "band", band(F.col("top"))
-        )
-        dist = F.abs(F.col("top") - F.col("a_top"))
-        pairs = words.join(offered, [*PAGE, "band"]).filter(
-            (F.col("header_top") == F.col("a_header_top")) & (dist <= F.lit(tol))
-        )
-        nearest = F.min_by(F.col("a_seq"), F.struct(dist, F.col("a_top"), F.col("a_seq")))
-        return pairs.groupBy(*BLOCK, "word_seq", "text", "x0", "top", "column").agg(
-            nearest.alias("anchor_seq")
-        )
+        words = words.withColumn("above", above).withColumn("below", below)
+        words = words.withColumn("nearest", F.least(reach("above", -F.col("above.y")), reach("below", F.col("below.y"))))
+        near = F.col("nearest.far") <= F.lit(self.profile.row_tolerance)
+        return words.withColumn("anchor_seq", F.when(near, F.col("nearest.seq"))).drop("above", "below", "nearest")
 
     @cached_property
     def nearest_anchor(self) -> DataFrame:
@@ -428,16 +378,24 @@ class StatementLayout:
 
     @cached_property
     def _row_words(self) -> DataFrame:
-        """One row per anchor with the words of all its cells, plus row_seq and kind."""
-        cells = self._attached.groupBy(*PAGE, "anchor_seq").agg(
-            F.collect_list(F.struct("column", "top", "x0", "word_seq", "text")).alias("words")
-        )
-        anchors = self._anchors.select(
-            *PAGE, F.col("word_seq").alias("anchor_seq"), "row_seq", "kind"
-        )
-        return anchors.join(cells, [*PAGE, "anchor_seq"], "left").select(
-            "source_file", "row_seq", "kind", F.coalesce("words", F.array()).alias("words")
-        )
+        """One row per anchor with the words of all its cells, plus row_seq and kind.
+
+        An anchor whose own word went to another anchor at the same position
+        still makes a row, without words.
+        """
+        word = F.struct("column", "top", "x0", "word_seq", "text")
+        own = F.when(_is_anchor() & (F.col("anchor_seq") != F.col("word_seq")), F.col("word_seq"))
+        parts = F.array(F.struct(F.col("anchor_seq").alias("seq"), word.alias("word")),
+                        F.struct(own.alias("seq"), F.lit(None).cast(WORD).alias("word")))
+        rows = (
+            self._attached.select(*PAGE, "kind", "rows_before", "word_seq", "top", F.explode(parts).alias("part"))
+            .filter("part.seq is not null")
+            .groupBy(*PAGE, F.col("part.seq").alias("seq"))
+            .agg(F.collect_list("part.word").alias("words"), F.first("kind").alias("kind"), F.first("rows_before").alias("rows_before"),
+                 F.max(F.when(F.col("word_seq") == F.col("part.seq"), F.col("top"))).alias("top"))
+        )
+        number = F.row_number().over(Window.partitionBy(*PAGE).orderBy("top", "seq"))
+        return rows.select("source_file", (F.col("rows_before") + number).alias("row_seq"), "kind", "words")
 
     @cached_property
     def _cells(self) -> DataFrame:

@@ -13,6 +13,8 @@ the cluster instead of looping over files on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def distinct_raw_keys(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(RAW_KEY)
 
 
-def batch_status(rows: DataFrame, files: DataFrame) -> DataFrame:
+def batch_status(rows: DataFrame, files: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Whether each file may be loaded into each raw table.
 
     ``rows`` are conformed rows; ``files`` lists every file of the run. A NULL date rejects the file
@@ -126,14 +128,14 @@ def batch_status(rows: DataFrame, files: DataFrame) -> DataFrame:
     rows are to blame (bad_rows) with the first of them (first_bad_row_seq).
     """
     bad_date = F.col("txn_date").isNull()
-    bad_amount = {k: (F.col("kind") == F.lit(k)) & F.col("amount").isNull() for k in KINDS}
+    bad_amount = {k: (F.col("kind") == F.lit(k)) & F.col("amount").isNull() for k in kinds}
 
     def blame(bad: Column) -> Column:
         return F.struct(F.count_if(bad).alias("rows"), F.min(F.when(bad, F.col("row_seq"))).alias("first"))
 
-    per_file = rows.groupBy("source_file").agg(blame(bad_date).alias("dates"), *[blame(bad_amount[k]).alias(k) for k in KINDS])
+    per_file = rows.groupBy("source_file").agg(blame(bad_date).alias("dates"), *[blame(bad_amount[k]).alias(k) for k in kinds])
     f = files.select("source_file").distinct().join(per_file, "source_file", "left")
-    f = f.select("source_file", "dates", F.inline(F.array(*[F.struct(F.lit(k).alias("table_name"), F.col(k).alias("amounts")) for k in KINDS])))
+    f = f.select("source_file", "dates", F.inline(F.array(*[F.struct(F.lit(k).alias("table_name"), F.col(k).alias("amounts")) for k in kinds])))
     reason = F.when(F.col("dates.rows") > 0, F.lit("null_date")).when(F.col("amounts.rows") > 0, F.lit("null_amount"))
     blamed = F.when(reason == "null_date", F.col("dates")).when(reason == "null_amount", F.col("amounts"))
     return f.select(

@@ -7,7 +7,7 @@ of the rows is combined on the map side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import primary_category
@@ -107,3 +107,31 @@ def approx_spend_quantiles(raw_expense: DataFrame, accuracy: int = 10000) -> Dat
         F.count(F.lit(1)).alias("rows"), q.alias("_q")
     )
     return out.select("primary_category", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def envelope_balances(expense: DataFrame, income: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Money in each envelope at the end of every month, starting from nothing.
+
+    An envelope text names the way of the money: it leaves the first of the labels
+    joined by ' → ' and reaches the last. Expenses only leave, income only arrives. Months without a movement are
+    filled in up to the last month of all tables. Returns envelope, month, money_in, money_out and balance.
+    """
+    labels = F.split("envelope", " → ")
+    none = F.lit(0).cast("decimal(12,2)")
+    leaves = F.struct(F.element_at(labels, 1).alias("envelope"), none.alias("money_in"), F.col("amount").alias("money_out"))
+    arrives = F.struct(F.element_at(labels, -1).alias("envelope"), F.col("amount").alias("money_in"), none.alias("money_out"))
+    month = F.trunc("txn_date", "month").alias("month")
+    parts = [table.select(month, F.inline(F.array(*moves))) for table, moves in
+             ((expense, [leaves]), (income, [arrives]), (transfers, [leaves, arrives]))]
+    moved = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("envelope", "month").agg(
+        _money_sum("money_in").alias("money_in"), _money_sum("money_out").alias("money_out")).checkpoint(eager=True)
+    last = moved.agg(F.max("month")).first()[0]
+    by_month = Window.partitionBy("envelope").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last).cast("date"))
+    balance = F.sum(F.col("money_in") - F.col("money_out")).over(by_month).cast(NET_SUM)
+    held = moved.select("*", until.alias("until"), balance.alias("balance"))
+    months = F.posexplode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("quiet", "each")
+    first = F.col("quiet") == 0
+    return held.select("*", months).select(
+        "envelope", F.col("each").alias("month"), *[F.when(first, F.col(c)).otherwise(F.lit(0)).cast(MONEY_SUM).alias(c)
+                                                    for c in ("money_in", "money_out")], "balance")

@@ -62,3 +62,20 @@ def category_month_forecast(raw_expense: DataFrame, memory: int = 12) -> DataFra
     middle = [ordered[F.floor((F.col("months") + i) / 2).cast("int")] for i in (-1, 0)]
     return found.select("category", F.floor(F.col("next") / 12).cast("int").alias("txn_year"), (F.col("next") % 12 + 1).cast("int").alias("txn_month"),
                         ((middle[0] + middle[1]) / 2).cast(MONEY_SUM).alias("forecast"), "months")
+
+
+def unusual_expenses(raw_expense: DataFrame, times: int = 10, min_rows: int = 10) -> DataFrame:
+    """Expenses of more than ``times`` the payee's median amount, for payees with at least ``min_rows`` rows.
+
+    The median is exact. It is found among the different amounts of a payee with their
+    counts, so that rows of a common payee are combined before they are shuffled.
+    """
+    rows = raw_expense.filter("payee is not null").withColumn("payee", ascii_trim(F.col("payee")))
+    counts = rows.groupBy("payee", "amount").agg(F.count("*").alias("n"))
+    payee = Window.partitionBy("payee")
+    counts = counts.withColumn("upto", F.sum("n").over(payee.orderBy("amount"))).withColumn("payee_rows", F.sum("n").over(payee))
+    middle = [F.min(F.when(F.col("upto") >= F.floor((F.col("payee_rows") + i) / 2), F.col("amount"))) for i in (1, 2)]
+    usual = counts.filter(F.col("payee_rows") >= min_rows).groupBy("payee", "payee_rows").agg(
+        ((middle[0] + middle[1]) / 2).cast("decimal(13,3)").alias("usual"))
+    return rows.join(usual, "payee").filter(F.col("amount") > F.col("usual") * times).select(
+        "txn_date", "category", "envelope", "amount", "payee", "usual", "payee_rows")

@@ -33,6 +33,11 @@ class LayoutProfile:
     income_token: str = "доход"
     skip_tokens: tuple = ("перевод", "переводы")
     skip_token_pair: tuple = ("продажа", "актива")
+    # Kind of a section titled with one of skip_tokens.
+    transfer_kind: str = "skip"
+    # Whether a line with a date can be a title. If not, a transaction whose
+    # text holds a title word does not end its table.
+    dated_titles: bool = True
     # The word that starts a totals line.
     totals_token: str = "итого"
     # Body words start strictly more than this many points below the header.
@@ -57,3 +62,7 @@ class LayoutProfile:
 
 
 DEFAULT_PROFILE = LayoutProfile()
+
+#: Reads the transfers between envelopes, which the default profile skips. Their
+#: category often holds the title word itself, so a line with a date is no title.
+TRANSFERS = LayoutProfile(transfer_kind="transfer", dated_titles=False, keep_kinds=("transfer",))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import text
 from tallyframe.operators import aliases, load, marts, patterns, quality, star, suggest
 from tallyframe.operators.layout import StatementLayout
-from tallyframe.plans import jobs, upkeep
+from tallyframe.plans import jobs, transfers, upkeep
 from tallyframe.schemas import KINDS, RAW_COLUMNS, RAW_KEY
 from tallyframe.sources.objects import decode_word_dumps, latest_object
 from tallyframe.sources.warehouse import Warehouse, scratch_folder
@@ -495,6 +495,20 @@ def ingest_statement_archive(spark, folder):
     return result.union()
 
 
+def ingest_transfers(spark, folder):
+    """Transfers between envelopes that all listed statements print."""
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
+    return transfers.ingest_transfers(_objects(spark, folder), table(spark, folder, "statement_words"), wh)
+
+
+def envelope_balances(spark, folder):
+    """Money in each envelope at every month's end, after loading all statements and their transfers."""
+    wh = _fresh_warehouse(spark, folder)
+    listing, words = _objects(spark, folder), table(spark, folder, "statement_words")
+    loaded = jobs.ingest_statement_archive(listing, words, {}, _load_time(), wh).tables
+    return marts.envelope_balances(loaded["expense"], loaded["income"], transfers.ingest_transfers(listing, words, wh))
+
+
 def refused_documents(spark, folder):
     """The stored report of documents that a load of all of them refused, damaged ones included."""
     wh = _fresh_warehouse(spark, folder)
@@ -614,6 +628,10 @@ def recurring_payments(spark, folder):
     return patterns.recurring_payments(_raw(spark, folder)["expense"])
 
 
+def unusual_expenses(spark, folder):
+    return patterns.unusual_expenses(_raw(spark, folder)["expense"])
+
+
 def double_counted_transactions(spark, folder):
     raw = _raw(spark, folder)
     parts = [patterns.double_counted(raw[k]).select(F.lit(k).alias("table_name"), "*") for k in KINDS]
