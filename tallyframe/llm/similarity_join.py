@@ -78,13 +78,13 @@ def _signatures(bands: int, rows: int, gram: int):
                 found.append(signs)
             flat = np.concatenate(found).reshape(-1).view(np.int64) if found else np.zeros(0, np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands), pa.int32()), pa.array(flat))
-            yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.binary()), lists], ["doc_id", "node", "bands"])
+            yield pa.record_batch([batch["doc_id"], batch["text_key"], pa.array(keys, pa.binary()), lists], ["doc_id", "text_key", "node", "bands"])
 
     return sign
 
 
 def _gram_sets(gram: int):
-    """n-gram sets of the texts whose digest is the wanted node; other texts may have the same id."""
+    """n-gram sets of the texts whose digest is the wanted node; other texts may have the same key by chance."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, out = [], []
@@ -173,25 +173,29 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, gram:
     documents needs doc_id and text; other columns are ignored. Words are runs of
     letters and digits in lower case. Returns one row per row of documents: doc_id,
     text_node (a digest of its words), class_id (the smallest doc_id that links
-    lead to) and n_links (other rows that are similar enough, copies included).
-    Texts without a word, null ones too, are linked to nothing.
+    lead to; null if all of them lack one), class_node (the same for all rows of a class,
+    also without ids) and n_links (other rows that are similar enough, copies included).
+    Texts without a word, null ones too, are linked to nothing and have no class_node.
+    An empty table gives no rows.
     """
     bands, rows = choose_bands(threshold)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    signed = texts.mapInArrow(_signatures(bands, rows, gram), f"doc_id {kind}, node binary, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures(bands, rows, gram), f"doc_id {kind}, text_key long, node binary, bands array<long>").checkpoint()
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("doc_id"), F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key")).alias("text_key"),
+        F.count("*").alias("copies"), F.first("bands").alias("bands"))
     banded = nodes.select("node", F.posexplode_outer("bands").alias("band", "hash"))
     sizes = banded.groupBy("band", "hash").agg(F.count("*").alias("size")).where("size > 1")
     members = banded.join(sizes, ["band", "hash"]).checkpoint()
 
     wanted = nodes.join(members.select("node").distinct(), "node").checkpoint()
-    ids = wanted.select(F.col("doc_id").alias("id"), "node")
+    # The text of a node is read again by id and text key: either alone may stand for very many rows.
+    ids = wanted.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "node")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    found = texts.join(ids, texts["doc_id"].eqNullSafe(ids["id"])).select("node", "text")
+    found = texts.join(ids, texts["doc_id"].eqNullSafe(ids["id"]) & (texts["text_key"] == ids["key"])).select("node", "text")
     sets = found.mapInArrow(_gram_sets(gram), "node binary, grams array<long>").dropDuplicates(["node"])
-    sets = sets.join(wanted.drop("doc_id"), "node").checkpoint()
+    sets = sets.join(wanted.drop("doc_id", "text_key"), "node").checkpoint()
 
     links = _pair_links(members.where(F.col("size") <= PAIR_BUCKET), sets, threshold).unionByName(
         _bucket_links(members.where(F.col("size") > PAIR_BUCKET), sets, threshold)).checkpoint()
@@ -200,7 +204,7 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, gram:
     told = nodes.drop("bands").join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = told.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     told = told.join(classes, "root").select(
-        "node", "copies", "class_id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).cast("long").alias("n_links")).checkpoint()
+        "node", "copies", "class_id", F.col("root").alias("class_node"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).cast("long").alias("n_links")).checkpoint()
     return _classed(signed.select("doc_id", "node"), told)
 
 
@@ -212,7 +216,7 @@ def _classed(rows: DataFrame, told: DataFrame) -> DataFrame:
     others = met.where(~done).select("doc_id", "node").join(told.drop("copies"), "node")
     return met.where(done).unionByName(others).select(
         "doc_id", F.col("node").alias("text_node"), F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(
-            F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
+            F.col("class_id")).alias("class_id"), "class_node", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
 
 
 def _pair_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -95,6 +95,16 @@ def test_similar_documents_are_those_of_all_pairs(documents, monkeypatch, pair_b
     assert classes[10] == 9
 
 
+def test_documents_without_ids_have_classes_of_their_own(spark):
+    """Six made-up groups of three near copies, all without id or all with the same one."""
+    texts = [numbered(40, 100 * group) + " end" * copy for group in range(6) for copy in range(3)]
+    for doc_id in (None, 7):
+        found = similarity_join.similar_documents(spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")).collect()
+        classes = Counter(r.class_node for r in found)
+        assert sorted(classes.values()) == [3] * 6
+        assert {(r.class_id, r.n_links) for r in found} == {(doc_id, 2)}
+
+
 def test_model_probabilities_sum_to_one(spark):
     training = spark.createDataFrame([("a b a c",), ("A b",), (None,), ("b b a",)], "text string")
     model = train_language_model(training)
