@@ -283,9 +283,11 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
 
     Returns the other columns of documents with n_tokens, n_known, base_score (from
     single-word counts with half a count added) and score, both log10 probabilities.
+    They replace columns of the same names. An empty table gives no rows.
     """
-    others = documents.drop("text").columns
     new = {"n_tokens": T.LongType(), "n_known": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType()}
+    documents = documents.drop(*new)
+    others = documents.drop("text").columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -115,6 +115,8 @@ def test_model_probabilities_sum_to_one(spark):
     assert all(math.isfinite(s) and s < 0 for s in [*scores.values(), *ends.values()])
     assert scores["b"] > scores["unseen"]
     assert model.n_tokens == 9 + 4
+    clashing = texts.withColumn("score", F.lit("old")).withColumn("n_tokens", F.lit(None).cast("int"))
+    assert {r.word: r.score for r in score_texts(clashing, model).collect()} == scores
 
 
 #: Made up for this test.
