@@ -18,6 +18,8 @@ DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 # A number after the rouble sign split: digits with at most one dot.
 NUMBER_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 RUBLE = "₽"
+# Every character with the Unicode property White_Space.
+WHITESPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def normalize_tokens(c: Column | str) -> Column:
@@ -40,9 +42,8 @@ def clean_text(c: Column | str) -> Column:
     no whitespace before a comma or after a hyphen."""
     text = F.translate(F.coalesce(_col(c), F.lit("")), KRA + NBSP, "к ")
     text = F.regexp_replace(text, r"(?U)\s+", " ")
-    text = F.regexp_replace(text, r"^ | $", "")
-    text = F.regexp_replace(text, r" ,", ",")
-    return F.regexp_replace(text, r"- ", "-")
+    text = F.replace(F.trim(text), F.lit(" ,"), F.lit(","))
+    return F.replace(text, F.lit("- "), F.lit("-"))
 
 
 def parse_amounts(c: Column | str) -> Column:

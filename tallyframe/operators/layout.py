@@ -26,6 +26,7 @@ Pipeline, per page:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +47,6 @@ from tallyframe.profile import DEFAULT_PROFILE, LayoutProfile
 PAGE = ["source_file", "page"]
 BLOCK = ["source_file", "page", "header_top"]
 TEXT_CELLS = ["date", "payee", "description", "amount"]
-WORD = "struct<column: string, top: double, x0: double, word_seq: int, text: string>"
 
 
 def _is_anchor() -> Column:
@@ -54,15 +54,20 @@ def _is_anchor() -> Column:
     return (F.col("column") == F.lit("date")) & is_date(F.col("text"))
 
 
-def _sorted_words(words: Column, column: str) -> Column:
-    """Words of one cell, ordered by (top, x0, word_seq)."""
-    return F.array_sort(F.filter(words, lambda w: w["column"] == F.lit(column)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cell_words(words: Column, column: str) -> Column:
+    """Words of one cell, in the order of the row's words: (top, x0, word_seq)."""
+    return F.filter(words, lambda w: w["column"] == F.lit(column))
 
 
 def cell_text_expr(cell_words: Column) -> Column:
     """Display text of a cell: its words joined by spaces and cleaned; '' is NULL."""
     joined = F.array_join(F.transform(cell_words, lambda w: w["text"]), " ")
-    return F.nullif(clean_text(joined), F.lit(""))
+    return _once(clean_text(joined), lambda text: F.when(text != F.lit(""), text))
 
 
 def cell_line_path_expr(cell_words: Column) -> Column:
@@ -71,44 +76,35 @@ def cell_line_path_expr(cell_words: Column) -> Column:
     def line_of(w: Column) -> Column:
         return F.bround(w["top"], 0)
 
-    lines = F.array_distinct(F.transform(cell_words, line_of))
-    labels = F.transform(
-        lines,
-        lambda line: cell_text_expr(F.filter(cell_words, lambda w: line_of(w) == line)),
-    )
-    kept = F.array_distinct(F.filter(labels, lambda label: label.isNotNull()))
-    return F.nullif(F.array_join(kept, " → "), F.lit(""))
+    def path(words: Column) -> Column:
+        lines = F.array_distinct(F.transform(words, line_of))
+        labels = F.transform(lines, lambda line: cell_text_expr(F.filter(words, lambda w: line_of(w) == line)))
+        kept = F.array_distinct(F.filter(labels, lambda label: label.isNotNull()))
+        return _once(F.array_join(kept, " → "), lambda text: F.when(text != F.lit(""), text))
+
+    return _once(cell_words, path)
 
 
 def cell_phrases_expr(cell_words: Column) -> Column:
     """Phrases of a cell split after words ending in a comma, each word cleaned
     on its own, repeats dropped, joined with ', '."""
-    def raw(w: Column) -> Column:
-        return F.translate(w["text"], KRA + NBSP, "к ")
-
-    def ends(w: Column) -> Column:
-        return raw(w).rlike(r"(?U),\s*$")
-
-    pieces = F.transform(
-        cell_words,
-        lambda w, i: F.struct(
-            F.size(F.filter(F.slice(cell_words, 1, i), ends)).alias("pid"),
-            clean_text(F.regexp_replace(raw(w), ",+$", "")).alias("piece"),
-        ),
-    )
-    pids = F.array_distinct(F.transform(pieces, lambda p: p["pid"]))
-    phrases = F.transform(
-        pids,
-        lambda k: F.array_join(
-            F.transform(
-                F.filter(pieces, lambda p: (p["pid"] == k) & (p["piece"] != F.lit(""))),
-                lambda p: p["piece"],
-            ),
-            " ",
-        ),
-    )
-    kept = F.array_distinct(F.filter(phrases, lambda p: p != F.lit("")))
-    return F.nullif(F.array_join(kept, ", "), F.lit(""))
+    def piece(raw: Column) -> Column:
+        return F.struct(raw.rlike(r"(?U),\s*$").alias("ends"), clean_text(F.regexp_replace(raw, ",+$", "")).alias("piece"))
+
+    def phrases(pieces: Column) -> Column:
+        # A phrase starts with the first word and after every word that ends one.
+        starts = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: (i == 0) | F.get(pieces, i - 1)["ends"])
+
+        def phrase(start: Column, k: Column) -> Column:
+            end = F.coalesce(F.get(starts, k + 1), F.size(pieces))
+            words = F.transform(F.slice(pieces, start + 1, end - start), lambda p: p["piece"])
+            return F.array_join(F.filter(words, lambda w: w != F.lit("")), " ")
+
+        kept = F.array_distinct(F.filter(F.transform(starts, phrase), lambda p: p != F.lit("")))
+        return _once(F.array_join(kept, ", "), lambda text: F.when(text != F.lit(""), text))
+
+    pieces = F.transform(cell_words, lambda w: _once(F.translate(w["text"], KRA + NBSP, "к "), piece))
+    return _once(pieces, lambda found: F.when(F.size(found) > 0, phrases(found)))
 
 
 class StatementLayout:
@@ -307,11 +303,13 @@ class StatementLayout:
             words = words.filter(is_date(F.col("text")))
         else:
             words = words.repartition(*PAGE).filter(normalize_tokens("text") != F.lit(p.totals_token))
-        return words.join(pages, PAGE).withColumn("block", F.get(around, F.lit(0))).filter("block is not null").drop("blocks")
+        # inline() computes the block of a word once; a filter on it would be repeated in the join and in every later step.
+        others = [c for c in pages.columns if c not in (*PAGE, "blocks")]
+        return words.join(pages, PAGE).select(*PAGE, "word_seq", "text", "x0", "top", *others, F.inline(F.slice(around, 1, 1)))
 
     @cached_property
     def block_body(self) -> DataFrame:
-        return self._body_words(self._pages).select(*PAGE, "block.header_top", "word_seq", "text", "x0", "top")
+        return self._body_words(self._pages).select(*BLOCK, "word_seq", "text", "x0", "top")
 
     @cached_property
     def column_intervals(self) -> DataFrame:
@@ -320,9 +318,10 @@ class StatementLayout:
     def _placed_words(self, pages: DataFrame, dates_only: bool = False) -> DataFrame:
         """Body words with the column whose left <= x0 < right; columns of a block don't overlap."""
         x = F.col("x0")
-        inside = F.filter(F.col("block.columns"), lambda c: (c["left"] <= x) & (x < c["right"]))
-        words = self._body_words(pages, dates_only).withColumn("column", F.get(inside, F.lit(0))["column"])
-        return words.filter("column is not null").select("*", "block.header_top", "block.kind").drop("block")
+        inside = F.filter("columns", lambda c: (c["left"] <= x) & (x < c["right"]))
+        words = self._body_words(pages, dates_only)
+        kept = [c for c in words.columns if c not in ("lower", "columns")]
+        return words.select(*kept, F.inline(F.slice(inside, 1, 1))).drop("left", "right")
 
     @cached_property
     def assign_columns(self) -> DataFrame:
@@ -347,34 +346,27 @@ class StatementLayout:
 
     @cached_property
     def _attached(self) -> DataFrame:
-        """Placed words with the anchor they join (anchor_seq, its word_seq; NULL
-        if none is within the row tolerance) and the rows before their page.
+        """Placed words with the rows of their block within the row tolerance (near), the nearest first.
 
-        The nearest anchor above and the nearest below come from two running
-        minima down and up the block. The nearer one wins, the upper one on
-        equal distance, the smallest word_seq among anchors at one position.
+        On equal distance the upper row comes first, then the one whose anchor has the smaller word_seq.
+        The rows of a page are few and travel with its blocks, so no word is sorted to find its row.
         """
-        before = self._anchors.groupBy(*PAGE).agg((F.min("row_seq") - 1).alias("rows_before"))
-        words = self._placed_words(self._pages.join(before, PAGE))
-        top, block = F.col("top"), Window.partitionBy(*BLOCK)
-        above = F.min(F.when(_is_anchor(), F.struct((-top).alias("y"), "word_seq"))).over(block.orderBy("top"))
-        below = F.min(F.when(_is_anchor(), F.struct(top.alias("y"), "word_seq"))).over(block.orderBy(F.desc("top")))
+        anchor = F.struct("top", F.col("word_seq").alias("seq"), "header_top")
+        rows = self._anchors.groupBy(*PAGE).agg(F.min("row_seq").alias("first_row"), F.sort_array(F.collect_set(anchor)).alias("rows"))
+        numbered = F.transform("rows", lambda r, i: F.struct(r["header_top"], r["top"], r["seq"], (F.col("first_row") + i).alias("row_seq")))
+        words = self._placed_words(self._pages.join(rows.select(*PAGE, numbered.alias("rows")), PAGE))
+        top, header = F.col("top"), F.col("header_top")
 
-        def reach(anchor: str, y: Column) -> Column:
-            found = F.struct(F.abs(top - y).alias("far"), y.alias("y"), F.col(f"{anchor}.word_seq").alias("seq"))
-            return F.when(F.col(anchor).isNotNull(), found)
+        def is_near(r: Column) -> Column:
+            return (F.abs(top - r["top"]) <= F.lit(self.profile.row_tolerance)) & (r["header_top"] == header)
 
-        words = words.withColumn("above", above).withColumn("below", below)
-        words = words.withColumn("nearest", F.least(reach("above", -F.col("above.y")), reach("below", F.col("below.y"))))
-        near = F.col("nearest.far") <= F.lit(self.profile.row_tolerance)
-        return words.withColumn("anchor_seq", F.when(near, F.col("nearest.seq"))).drop("above", "below", "nearest")
+        near = F.transform(F.filter("rows", is_near), lambda r: F.struct(F.abs(top - r["top"]).alias("far"), r["top"], r["seq"], r["row_seq"]))
+        return words.withColumn("near", F.sort_array(near)).drop("rows")
 
     @cached_property
     def nearest_anchor(self) -> DataFrame:
-        anchors = self._anchors.select(*PAGE, F.col("word_seq").alias("anchor_seq"), "row_seq")
-        return self._attached.join(anchors, [*PAGE, "anchor_seq"]).select(
-            *PAGE, "word_seq", "row_seq", "column"
-        )
+        nearest = F.inline(F.slice("near", 1, 1)).alias("far", "anchor_top", "seq", "row_seq")
+        return self._attached.select(*PAGE, "word_seq", "column", nearest).select(*PAGE, "word_seq", "row_seq", "column")
 
     @cached_property
     def _row_words(self) -> DataFrame:
@@ -384,25 +376,17 @@ class StatementLayout:
         still makes a row, without words.
         """
         word = F.struct("column", "top", "x0", "word_seq", "text")
-        own = F.when(_is_anchor() & (F.col("anchor_seq") != F.col("word_seq")), F.col("word_seq"))
-        parts = F.array(F.struct(F.col("anchor_seq").alias("seq"), word.alias("word")),
-                        F.struct(own.alias("seq"), F.lit(None).cast(WORD).alias("word")))
-        rows = (
-            self._attached.select(*PAGE, "kind", "rows_before", "word_seq", "top", F.explode(parts).alias("part"))
-            .filter("part.seq is not null")
-            .groupBy(*PAGE, F.col("part.seq").alias("seq"))
-            .agg(F.collect_list("part.word").alias("words"), F.first("kind").alias("kind"), F.first("rows_before").alias("rows_before"),
-                 F.max(F.when(F.col("word_seq") == F.col("part.seq"), F.col("top"))).alias("top"))
-        )
-        number = F.row_number().over(Window.partitionBy(*PAGE).orderBy("top", "seq"))
-        return rows.select("source_file", (F.col("rows_before") + number).alias("row_seq"), "kind", "words")
+        own = F.filter("near", lambda r, i: (i == 0) | (r["seq"] == F.col("word_seq")))
+        parts = F.transform(own, lambda r, i: F.struct(r["row_seq"], F.when(i == 0, word).alias("word")))
+        rows = self._attached.select(*PAGE, "kind", F.inline(parts)).groupBy(*PAGE, "row_seq")
+        return rows.agg(F.sort_array(F.collect_list("word")).alias("words"), F.first("kind").alias("kind")).select(
+            "source_file", "row_seq", "kind", "words")
 
     @cached_property
     def _cells(self) -> DataFrame:
-        words = F.col("words")
-        cols = {c: _sorted_words(words, c) for c in self.profile.columns}
         out = [F.col("source_file"), F.col("row_seq"), F.col("kind")]
-        for c, ws in cols.items():
+        for c in self.profile.columns:
+            ws = _cell_words(F.col("words"), c)
             out.append((F.size(ws) > 0).alias(f"has_{c}"))
             if c == "envelope":
                 value = cell_line_path_expr(ws)

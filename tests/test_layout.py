@@ -119,3 +119,10 @@ def test_printed_totals_against_rows_above_them(spark):
     table = spark.createDataFrame(words, "source_file string, page int, word_seq int, text string, x0 double, top double")
     found = {tuple(r)[1:3]: tuple(None if v is None else float(v) for v in tuple(r)[3:]) for r in StatementLayout(table).printed_totals_check.collect()}
     assert found == {(1, 120): (12.5, 12.5, 2, 1), (3, 15): (4, 3, 1, 0), (3, 100): (None, 9, 1, 0), (None, None): (None, 1, 1, 0)}
+
+
+def test_words_find_their_row_without_being_sorted(spark):
+    layout = StatementLayout(spark.createDataFrame(fx.words(), fx.SCHEMA))
+    plan = layout.nearest_anchor._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    assert layout.nearest_anchor.filter("row_seq = 1").count() == 12
