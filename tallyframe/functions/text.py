@@ -26,6 +26,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _replace(c: Column, old: str, new: str) -> Column:
+    """Each character of ``old`` by the one of ``new`` at its place. Most words hold none,
+    and searching for a few characters is much faster than translating every one."""
+    for a, b in zip(old, new, strict=True):
+        c = F.replace(c, F.lit(a), F.lit(b))
+    return c
+
+
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace."""
     return F.btrim(_col(c), F.lit(WHITESPACE))
@@ -34,13 +42,13 @@ def strip_unicode(c: Column | str) -> Column:
 def normalize_tokens(c: Column | str) -> Column:
     """Matching form of a word: NULL as '', stripped, lower-cased, kra as 'к', 'ё' as 'е'."""
     stripped = strip_unicode(F.coalesce(_col(c), F.lit("")))
-    return F.translate(F.lower(stripped), KRA + "ё", "ке")
+    return _replace(F.lower(stripped), KRA + "ё", "ке")
 
 
 def clean_text(c: Column | str) -> Column:
     """Display form of a text: kra repaired, whitespace collapsed and trimmed,
     no whitespace before a comma or after a hyphen."""
-    text = F.translate(F.coalesce(_col(c), F.lit("")), KRA + NBSP, "к ")
+    text = _replace(F.coalesce(_col(c), F.lit("")), KRA + NBSP, "к ")
     text = F.regexp_replace(text, r"(?U)\s+", " ")
     text = F.replace(F.trim(text), F.lit(" ,"), F.lit(","))
     return F.replace(text, F.lit("- "), F.lit("-"))

@@ -27,7 +27,7 @@ Pipeline, per page:
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import (
     KRA,
     NBSP,
+    RUBLE,
     clean_text,
     is_date,
     normalize_tokens,
@@ -138,42 +139,54 @@ class StatementLayout:
             .withColumn("line_top", F.bround("top", 0).cast("bigint"))
         )
 
+    @cached_property
+    def word_lines(self) -> DataFrame:
+        return self.words.groupBy(*PAGE, "line_top").agg(
+            F.array_sort(F.collect_set("norm")).alias("tokens"),
+            F.count(F.lit(1)).cast("int").alias("n_words"),
+            F.min_by("top", "word_seq").alias("first_top"),
+        )
+
     @cached_property
     def lines(self) -> DataFrame:
-        """Lines with what their words say about them, combined on the way from the scan."""
+        """Lines with a word that names a column or section or marks a total, and what these words say.
+
+        Few words do, so only they are collected; of all others a line needs just the places of its first and leftmost word.
+        """
         p = self.profile
+        roles = {
+            "header_date": [p.header_date_token], "header_amount": [p.header_amount_token],
+            "expense": [p.expense_token], "income": [p.income_token], "transfer": p.skip_tokens,
+            "sold": [p.skip_token_pair[0]], "asset": [p.skip_token_pair[1]], "total": [p.totals_token],
+        }
         norm = F.col("norm")
 
-        def has(*tokens: str) -> Column:
-            return F.bool_or(norm.isin(*tokens))
+        def says(*names: str) -> Column:
+            found = [F.bool_or(norm.isin(*roles[name])) for name in names]
+            return reduce(Column.__and__, found)
 
         column = F.try_element_at(F.create_map(*[F.lit(x) for kv in p.header_aliases.items() for x in kv]), norm)
-        lines = self.words.groupBy(*PAGE, "line_top").agg(
-            F.array_sort(F.collect_set("norm")).alias("tokens"),
-            F.count(F.lit(1)).cast("int").alias("n_words"),
-            F.min_by("top", "word_seq").alias("first_top"),
-            F.min_by("top", F.struct("x0", "word_seq")).alias("left_top"),
+        telling = norm.isin(*{*p.header_aliases, *(token for tokens in roles.values() for token in tokens)})
+        if not p.dated_titles:
+            telling = telling | is_date(F.col("text"))
+        told = self.words.filter(telling).groupBy(*PAGE, "line_top").agg(
             F.collect_list(F.when(norm == F.lit(p.totals_token), F.col("top"))).alias("totals_tops"),
             F.collect_list(F.when(column.isNotNull(), F.struct("x0", "word_seq", column.alias("column")))).alias("names"),
-            (has(p.header_date_token) & has(p.header_amount_token)).alias("is_header"),
-            has(p.expense_token).alias("says_expense"),
-            has(p.income_token).alias("says_income"),
-            has(*p.skip_tokens).alias("says_transfer"),
-            (has(p.skip_token_pair[0]) & has(p.skip_token_pair[1])).alias("says_sale"),
+            says("header_date", "header_amount").alias("is_header"),
+            F.when(says("expense"), F.lit("expense"))
+            .when(says("income"), F.lit("income"))
+            .when(says("transfer"), F.lit(p.transfer_kind))
+            .when(says("sold", "asset"), F.lit("skip")).alias("kind"),
             F.bool_or(is_date(F.col("text"))).alias("is_dated"),
         )
         is_title = ~F.col("is_header") if p.dated_titles else ~F.col("is_header") & ~F.col("is_dated")
-        kind = (
-            F.when(F.col("says_expense"), F.lit("expense"))
-            .when(F.col("says_income"), F.lit("income"))
-            .when(F.col("says_transfer"), F.lit(p.transfer_kind))
-            .when(F.col("says_sale"), F.lit("skip"))
+        told = told.withColumn("title_kind", F.when(is_title, F.col("kind"))).drop("kind", "is_dated")
+        told = told.filter(F.col("is_header") | F.col("title_kind").isNotNull() | (F.size("totals_tops") > 0))
+        places = self.words.groupBy(*PAGE, "line_top").agg(
+            F.min_by("top", "word_seq").alias("first_top"),
+            F.min_by("top", F.struct("x0", "word_seq")).alias("left_top"),
         )
-        return lines.withColumn("title_kind", F.when(is_title, kind))
-
-    @cached_property
-    def word_lines(self) -> DataFrame:
-        return self.lines.select(*PAGE, "line_top", "tokens", "n_words", "first_top")
+        return told.join(places, [*PAGE, "line_top"])
 
     @cached_property
     def header_lines(self) -> DataFrame:
@@ -284,48 +297,34 @@ class StatementLayout:
         blocks = self.kept_blocks.withColumn("names", F.array_sort("names"))
         return blocks.select(*BLOCK, "kind", "lower", F.transform(names, interval).alias("columns"))
 
-    @cached_property
-    def _pages(self) -> DataFrame:
-        """One row per page with its kept blocks, which are few."""
-        block = F.struct("header_top", "lower", "kind", "columns")
-        return self._blocks.groupBy(*PAGE).agg(F.collect_list(block).alias("blocks"))
-
-    def _body_words(self, pages: DataFrame, dates_only: bool = False) -> DataFrame:
+    def _body_words(self, blocks: DataFrame, dates_only: bool = False) -> DataFrame:
         """Words below a header and above the block's lower bound, with that block.
 
-        Bodies on a page never overlap, since each ends at the next header at the latest.
+        Bodies on a page never overlap, since each ends at the next header at the latest, and hold no totals word, since each
+        ends at the first one. The join is on the page alone, so that all joins and groups of words share one partitioning.
         """
-        p = self.profile
-        top = F.col("top")
-        around = F.filter("blocks", lambda b: (top > b["header_top"] + F.lit(p.header_gap)) & (top < b["lower"]))
         words = self._words.select(*PAGE, "word_seq", "text", "x0", "top")
-        if dates_only:
-            words = words.filter(is_date(F.col("text")))
-        else:
-            words = words.repartition(*PAGE).filter(normalize_tokens("text") != F.lit(p.totals_token))
-        # inline() computes the block of a word once; a filter on it would be repeated in the join and in every later step.
-        others = [c for c in pages.columns if c not in (*PAGE, "blocks")]
-        return words.join(pages, PAGE).select(*PAGE, "word_seq", "text", "x0", "top", *others, F.inline(F.slice(around, 1, 1)))
+        words = words.filter(is_date(F.col("text"))) if dates_only else words.repartition(*PAGE)
+        top = F.col("top")
+        return words.join(blocks, PAGE).filter((top > F.col("header_top") + F.lit(self.profile.header_gap)) & (top < F.col("lower")))
 
     @cached_property
     def block_body(self) -> DataFrame:
-        return self._body_words(self._pages).select(*BLOCK, "word_seq", "text", "x0", "top")
+        return self._body_words(self.kept_blocks).select(*BLOCK, "word_seq", "text", "x0", "top")
 
     @cached_property
     def column_intervals(self) -> DataFrame:
         return self._blocks.select(*BLOCK, F.inline("columns"))
 
-    def _placed_words(self, pages: DataFrame, dates_only: bool = False) -> DataFrame:
+    def _placed_words(self, dates_only: bool = False) -> DataFrame:
         """Body words with the column whose left <= x0 < right; columns of a block don't overlap."""
-        x = F.col("x0")
-        inside = F.filter("columns", lambda c: (c["left"] <= x) & (x < c["right"]))
-        words = self._body_words(pages, dates_only)
-        kept = [c for c in words.columns if c not in ("lower", "columns")]
-        return words.select(*kept, F.inline(F.slice(inside, 1, 1))).drop("left", "right")
+        columns = self._blocks.select(*BLOCK, "kind", "lower", F.inline("columns"))
+        inside = (F.col("left") <= F.col("x0")) & (F.col("x0") < F.col("right"))
+        return self._body_words(columns, dates_only).filter(inside).drop("lower", "left", "right")
 
     @cached_property
     def assign_columns(self) -> DataFrame:
-        return self._placed_words(self._pages).select(*BLOCK, "word_seq", "column")
+        return self._placed_words().select(*BLOCK, "word_seq", "column")
 
     # -- rows --------------------------------------------------------------
 
@@ -339,34 +338,50 @@ class StatementLayout:
 
         Only date-shaped words get as far as the join with the blocks.
         """
-        anchors = self._placed_words(self._pages, dates_only=True).filter(_is_anchor()).select(*BLOCK, "word_seq", "top")
+        anchors = self._placed_words(dates_only=True).filter(_is_anchor()).select(*BLOCK, "word_seq", "top")
         return self._shared(rank_through_document(
             self._shared(anchors), order=["page", "top", "word_seq"], pages_per_chunk=self.profile.pages_per_chunk
         ))
 
     @cached_property
-    def _attached(self) -> DataFrame:
-        """Placed words with the rows of their block within the row tolerance (near), the nearest first.
+    def _rows(self) -> DataFrame:
+        """Anchors (row_top, anchor_seq, row_seq) with the next places of anchors above and below them in their block.
 
-        On equal distance the upper row comes first, then the one whose anchor has the smaller word_seq.
-        The rows of a page are few and travel with its blocks, so no word is sorted to find its row.
+        Of several anchors at one place only the first takes words (takes).
         """
-        anchor = F.struct("top", F.col("word_seq").alias("seq"), "header_top")
-        rows = self._anchors.groupBy(*PAGE).agg(F.min("row_seq").alias("first_row"), F.sort_array(F.collect_set(anchor)).alias("rows"))
-        numbered = F.transform("rows", lambda r, i: F.struct(r["header_top"], r["top"], r["seq"], (F.col("first_row") + i).alias("row_seq")))
-        words = self._placed_words(self._pages.join(rows.select(*PAGE, numbered.alias("rows")), PAGE))
-        top, header = F.col("top"), F.col("header_top")
+        copies = self._anchors.groupBy(*BLOCK, "top", "word_seq").agg(F.min("row_seq").alias("row_seq"))
+        page = Window.partitionBy(*PAGE)
+        number = F.min("row_seq").over(page) + F.row_number().over(page.orderBy("top", "word_seq", "header_top")) - 1
+        anchor = F.struct(F.col("word_seq").alias("anchor_seq"), F.col("number").alias("row_seq"))
+        places = copies.repartition(*PAGE).withColumn("number", number).groupBy(*BLOCK, "top").agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
+        down = Window.partitionBy(*BLOCK).orderBy("top")
+        places = places.withColumns({"above": F.lag("top").over(down), "below": F.lead("top").over(down)})
+        rows = places.select(*PAGE, F.col("header_top").alias("row_header"), F.col("top").alias("row_top"), "above", "below",
+                             F.posexplode("anchors").alias("i", "anchor"))
+        return self._shared(rows.select("*", (F.col("i") == 0).alias("takes"), "anchor.*").drop("i", "anchor"))
 
-        def is_near(r: Column) -> Column:
-            return (F.abs(top - r["top"]) <= F.lit(self.profile.row_tolerance)) & (r["header_top"] == header)
+    @cached_property
+    def _attached(self) -> DataFrame:
+        """Placed words with their row: the nearest one of their block within the row tolerance (is_nearest).
+
+        On equal distance the upper row comes first, then the one whose anchor has the smaller word_seq. An anchor's
+        own word is also paired with its own row. A word is nearest to a row if no neighbour of that row is
+        nearer, so each pair is judged by itself and no word is sorted or grouped to find its row.
+        """
+        def far(place: str) -> Column:
+            return F.abs(F.col("top") - F.col(place))
 
-        near = F.transform(F.filter("rows", is_near), lambda r: F.struct(F.abs(top - r["top"]).alias("far"), r["top"], r["seq"], r["row_seq"]))
-        return words.withColumn("near", F.sort_array(near)).drop("rows")
+        nearer_than_above = F.col("above").isNull() | (far("row_top") < far("above"))
+        nearest = F.col("takes") & nearer_than_above & (F.col("below").isNull() | (far("row_top") <= far("below")))
+        # A range instead of an equality keeps the join on the page.
+        same_block = F.col("row_header").between(F.col("header_top"), F.col("header_top"))
+        near = same_block & (far("row_top") <= F.lit(self.profile.row_tolerance))
+        pairs = self._placed_words().join(self._rows, PAGE).filter(near & (nearest | (F.col("anchor_seq") == F.col("word_seq"))))
+        return pairs.select(*PAGE, "word_seq", "text", "x0", "top", "column", "kind", "row_seq", nearest.alias("is_nearest"))
 
     @cached_property
     def nearest_anchor(self) -> DataFrame:
-        nearest = F.inline(F.slice("near", 1, 1)).alias("far", "anchor_top", "seq", "row_seq")
-        return self._attached.select(*PAGE, "word_seq", "column", nearest).select(*PAGE, "word_seq", "row_seq", "column")
+        return self._attached.filter("is_nearest").select(*PAGE, "word_seq", "row_seq", "column")
 
     @cached_property
     def _row_words(self) -> DataFrame:
@@ -375,11 +390,9 @@ class StatementLayout:
         An anchor whose own word went to another anchor at the same position
         still makes a row, without words.
         """
-        word = F.struct("column", "top", "x0", "word_seq", "text")
-        own = F.filter("near", lambda r, i: (i == 0) | (r["seq"] == F.col("word_seq")))
-        parts = F.transform(own, lambda r, i: F.struct(r["row_seq"], F.when(i == 0, word).alias("word")))
-        rows = self._attached.select(*PAGE, "kind", F.inline(parts)).groupBy(*PAGE, "row_seq")
-        return rows.agg(F.sort_array(F.collect_list("word")).alias("words"), F.first("kind").alias("kind")).select(
+        word = F.when(F.col("is_nearest"), F.struct("column", "top", "x0", "word_seq", "text"))
+        rows = self._attached.groupBy(*PAGE, "row_seq")
+        return rows.agg(F.sort_array(F.collect_list(word)).alias("words"), F.first("kind").alias("kind")).select(
             "source_file", "row_seq", "kind", "words")
 
     @cached_property
@@ -447,7 +460,9 @@ class StatementLayout:
         """
         is_total = F.col("norm") == F.lit(self.profile.totals_token)
         words = F.array_sort(F.collect_list(F.struct("x0", "word_seq", "text")))
-        totals = self.words.groupBy(*PAGE, "line_top").agg(
+        # All other words leave no trace in an amount, so they need not be gathered.
+        counts = is_total | F.col("text").rlike(rf"(?U)[0-9,.{RUBLE}\s]")
+        totals = self.words.filter(counts).groupBy(*PAGE, "line_top").agg(
             F.min(F.when(is_total, F.col("top"))).alias("top"), F.array_join(words["text"], " ").alias("line")
         ).filter(F.col("top").isNotNull())
         totals = totals.select(*PAGE, "line_top", "top", parse_amounts("line").alias("printed"))

@@ -35,6 +35,17 @@ def test_row_numbers_run_through_the_document(spark):
     assert [r.row_seq for r in layout.row_anchors.orderBy("page", "top").collect()] == [1, 2, 3, 4]
 
 
+def test_only_headers_titles_and_totals_are_kept_as_lines(spark):
+    layout, _ = extracted(spark, fx.words())
+    kept = sorted((r.page, r.line_top) for r in layout.lines.collect())
+    assert kept == [(1, 50), (1, 80), (1, 170), (1, 200), (1, 220), (1, 300), (1, 320), (1, 700), (2, 40)]
+
+
+def test_word_between_two_rows_joins_the_upper_one(spark):
+    _, rows = extracted(spark, fx.words(extra=[(1, 115, [("сдача", 330)]), (1, 116, [("мелочь", 310)])]))
+    assert [r[4] for r in rows[:2]] == ["хлеб свежий сдача", "мелочь"]
+
+
 def test_title_word_in_a_data_row_ends_the_block(spark):
     _, rows = extracted(spark, fx.words(extra=[(1, 130, [("перевод", 310)])]))
     assert [r[1] for r in rows] == ["2024-03-01", "2024-03-05", "2024-03-06"]

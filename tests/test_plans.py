@@ -20,6 +20,11 @@ def test_layout_plans_have_no_python_or_pairwise_joins(spark, data_dir, name):
     assert not [f for f in FORBIDDEN if f in plan]
 
 
+def test_words_find_their_block_in_the_join_itself(spark, data_dir):
+    plan = plan_of(q.block_body(spark, f"{data_dir}/sf0.001"))
+    assert "lambda" not in plan  # functions over arrays are interpreted for every word
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = q.expense_month(spark, f"{data_dir}/sf0.001")
     plan = plan_of(df)
