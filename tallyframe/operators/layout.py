@@ -55,6 +55,11 @@ def _is_anchor() -> Column:
     return (F.col("column") == F.lit("date")) & is_date(F.col("text"))
 
 
+def _in_amount() -> Column:
+    """Whether a word can change the amount read from a text that holds it. Dates are among these words."""
+    return F.col("text").rlike(rf"(?U)[0-9,.{RUBLE}\s]")
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
@@ -449,6 +454,13 @@ class StatementLayout:
 
     # -- diagnostics -------------------------------------------------------
 
+    @cached_property
+    def _amounts(self) -> DataFrame:
+        """The amount of every extracted row, rebuilt from only those words that can be part of one or start a row."""
+        layout = StatementLayout(self._words.filter(_in_amount()), self.profile, self._materialize)
+        layout.headers, layout._anchors = self.headers, self._anchors
+        return layout.extract_transactions.select("source_file", "row_seq", "amount")
+
     @cached_property
     def printed_totals_check(self) -> DataFrame:
         """Each printed total with the sum of the rows extracted above it.
@@ -460,16 +472,14 @@ class StatementLayout:
         """
         is_total = F.col("norm") == F.lit(self.profile.totals_token)
         words = F.array_sort(F.collect_list(F.struct("x0", "word_seq", "text")))
-        # All other words leave no trace in an amount, so they need not be gathered.
-        counts = is_total | F.col("text").rlike(rf"(?U)[0-9,.{RUBLE}\s]")
-        totals = self.words.filter(counts).groupBy(*PAGE, "line_top").agg(
+        totals = self.words.filter(is_total | _in_amount()).groupBy(*PAGE, "line_top").agg(
             F.min(F.when(is_total, F.col("top"))).alias("top"), F.array_join(words["text"], " ").alias("line")
         ).filter(F.col("top").isNotNull())
         totals = totals.select(*PAGE, "line_top", "top", parse_amounts("line").alias("printed"))
         chunks = self.profile.pages_per_chunk
         totals = self._shared(rank_through_document(totals, ["page", "top"], "total_no", pages_per_chunk=chunks))
         places = self._anchors.select(*PAGE, "top", "row_seq")
-        rows = self._shared(self.extract_transactions.select("source_file", "row_seq", "amount").join(places, ["source_file", "row_seq"]))
+        rows = self._shared(self._amounts.join(places, ["source_file", "row_seq"]))
         marks = totals.select(*PAGE, "top", F.lit(0).alias("is_row"), "total_no", F.lit(None).cast("decimal(12,2)").alias("amount"))
         events = marks.unionByName(rows.select(*PAGE, "top", F.lit(1).alias("is_row"), F.lit(None).cast("bigint").alias("total_no"), "amount"))
         passed = carry_last_through_document(events, "total_no", ["page", "top", "is_row"], "passed", pages_per_chunk=chunks)

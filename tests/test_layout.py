@@ -137,3 +137,10 @@ def test_words_find_their_row_without_being_sorted(spark):
     plan = layout.nearest_anchor._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan
     assert layout.nearest_anchor.filter("row_seq = 1").count() == 12
+
+
+def test_amounts_are_read_from_few_words(spark):
+    layout = StatementLayout(spark.createDataFrame(fx.words(extra=[(1, 131, [("около", 500)])]), fx.SCHEMA))
+    whole = {(r.row_seq, r.amount) for r in layout.extract_transactions.collect()}
+    assert {(r.row_seq, r.amount) for r in layout._amounts.collect()} == whole
+    assert "RLIKE(text" in layout._amounts._jdf.queryExecution().optimizedPlan().toString()
