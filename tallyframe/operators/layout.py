@@ -42,7 +42,7 @@ from tallyframe.functions.text import (
     parse_amounts,
     parse_dates,
 )
-from tallyframe.operators.scan import carry_last_through_document, rank_through_document
+from tallyframe.operators.scan import carry_last_through_document, count_before_page, rank_through_document
 from tallyframe.profile import DEFAULT_PROFILE, LayoutProfile
 
 PAGE = ["source_file", "page"]
@@ -307,11 +307,12 @@ class StatementLayout:
 
         Bodies on a page never overlap, since each ends at the next header at the latest, and hold no totals word, since each
         ends at the first one. The join is on the page alone, so that all joins and groups of words share one partitioning.
+        A page has few blocks, so these are hashed and the words need no sorting.
         """
         words = self._words.select(*PAGE, "word_seq", "text", "x0", "top")
         words = words.filter(is_date(F.col("text"))) if dates_only else words.repartition(*PAGE)
         top = F.col("top")
-        return words.join(blocks, PAGE).filter((top > F.col("header_top") + F.lit(self.profile.header_gap)) & (top < F.col("lower")))
+        return words.join(blocks.hint("shuffle_hash"), PAGE).filter((top > F.col("header_top") + F.lit(self.profile.header_gap)) & (top < F.col("lower")))
 
     @cached_property
     def block_body(self) -> DataFrame:
@@ -339,31 +340,39 @@ class StatementLayout:
 
     @cached_property
     def _anchors(self) -> DataFrame:
-        """Anchors with their row number in the document.
+        """Anchors with their row number in the document (row_seq) and what rows need to know of their neighbours.
 
-        Only date-shaped words get as far as the join with the blocks.
+        Only date-shaped words get as far as the join with the blocks. Bodies on a page lie below each other, so one order
+        serves the page and its blocks. Beyond the page, only the number of anchors on earlier pages is needed.
+        Copies of a word are anchors of their own but share one row (row_no); the first stands for it (is_first).
+        Of several anchors at one place only the first takes words (takes); above and below are the next places around it.
         """
         anchors = self._placed_words(dates_only=True).filter(_is_anchor()).select(*BLOCK, "word_seq", "top")
-        return self._shared(rank_through_document(
-            self._shared(anchors), order=["page", "top", "word_seq"], pages_per_chunk=self.profile.pages_per_chunk
+        page = Window.partitionBy(*PAGE).orderBy("header_top", "top", "word_seq")
+        down = Window.partitionBy(*BLOCK).orderBy("top", "word_seq")
+        up = Window.partitionBy(*BLOCK).orderBy(F.col("top").desc(), F.col("word_seq").desc())
+        top = F.col("top")
+        anchors = anchors.withColumns({
+            "place": F.row_number().over(page), "row_place": F.dense_rank().over(page),
+            "above": F.lag("top").over(down), "previous": F.lag("word_seq").over(down),
+        }).withColumn("after", F.lag("top").over(up))
+        anchors = self._shared(anchors.select(
+            *BLOCK, "word_seq", "top", "place", "row_place", "above",
+            F.last(F.when(F.col("after") > top, F.col("after")), ignorenulls=True).over(up).alias("below"),
+            (F.col("above").isNull() | (F.col("above") < top)).alias("takes"),
+            (F.col("above").isNull() | (F.col("above") < top) | (F.col("previous") < F.col("word_seq"))).alias("is_first"),
         ))
+        earlier = count_before_page(anchors, "earlier", pages_per_chunk=self.profile.pages_per_chunk)
+        return self._shared(anchors.join(earlier, PAGE).withColumns({
+            "row_seq": F.col("earlier") + F.col("place"), "row_no": F.col("earlier") + F.col("row_place"),
+        }).drop("earlier", "place", "row_place"))
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """Anchors (row_top, anchor_seq, row_seq) with the next places of anchors above and below them in their block.
-
-        Of several anchors at one place only the first takes words (takes).
-        """
-        copies = self._anchors.groupBy(*BLOCK, "top", "word_seq").agg(F.min("row_seq").alias("row_seq"))
-        page = Window.partitionBy(*PAGE)
-        number = F.min("row_seq").over(page) + F.row_number().over(page.orderBy("top", "word_seq", "header_top")) - 1
-        anchor = F.struct(F.col("word_seq").alias("anchor_seq"), F.col("number").alias("row_seq"))
-        places = copies.repartition(*PAGE).withColumn("number", number).groupBy(*BLOCK, "top").agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
-        down = Window.partitionBy(*BLOCK).orderBy("top")
-        places = places.withColumns({"above": F.lag("top").over(down), "below": F.lead("top").over(down)})
-        rows = places.select(*PAGE, F.col("header_top").alias("row_header"), F.col("top").alias("row_top"), "above", "below",
-                             F.posexplode("anchors").alias("i", "anchor"))
-        return self._shared(rows.select("*", (F.col("i") == 0).alias("takes"), "anchor.*").drop("i", "anchor"))
+        """One anchor per row (row_top, anchor_seq, row_seq) with the next places of anchors above and below it in its block."""
+        return self._anchors.filter("is_first").select(
+            *PAGE, F.col("header_top").alias("row_header"), F.col("top").alias("row_top"), "above", "below", "takes",
+            F.col("word_seq").alias("anchor_seq"), F.col("row_no").alias("row_seq"))
 
     @cached_property
     def _attached(self) -> DataFrame:
@@ -381,7 +390,7 @@ class StatementLayout:
         # A range instead of an equality keeps the join on the page.
         same_block = F.col("row_header").between(F.col("header_top"), F.col("header_top"))
         near = same_block & (far("row_top") <= F.lit(self.profile.row_tolerance))
-        pairs = self._placed_words().join(self._rows, PAGE).filter(near & (nearest | (F.col("anchor_seq") == F.col("word_seq"))))
+        pairs = self._placed_words().join(self._rows.hint("shuffle_hash"), PAGE).filter(near & (nearest | (F.col("anchor_seq") == F.col("word_seq"))))
         return pairs.select(*PAGE, "word_seq", "text", "x0", "top", "column", "kind", "row_seq", nearest.alias("is_nearest"))
 
     @cached_property
@@ -396,7 +405,8 @@ class StatementLayout:
         still makes a row, without words.
         """
         word = F.when(F.col("is_nearest"), F.struct("column", "top", "x0", "word_seq", "text"))
-        rows = self._attached.groupBy(*PAGE, "row_seq")
+        # The row number comes first since it tells groups apart sooner than the names of files do.
+        rows = self._attached.groupBy("row_seq", *PAGE)
         return rows.agg(F.sort_array(F.collect_list(word)).alias("words"), F.first("kind").alias("kind")).select(
             "source_file", "row_seq", "kind", "words")
 

@@ -1,7 +1,7 @@
 """Ordered scans over a whole document that stay balanced when one document is huge.
 
 A window partitioned by document alone would send every row of the largest
-document to one task. Both scans here split a document into chunks of pages,
+document to one task. The scans here split a document into chunks of pages,
 scan each chunk in its own window, scan the much smaller table of chunk
 summaries, and join the chunk offsets back. A chunk's size is bounded by the
 number of pages it spans, whatever the document's size.
@@ -43,6 +43,26 @@ def rank_through_document(
     )
 
 
+def count_before_page(
+    df: DataFrame,
+    out: str,
+    doc: str = "source_file",
+    page: str = "page",
+    pages_per_chunk: int = 256,
+) -> DataFrame:
+    """For every page with rows, the number of rows on earlier pages of its document (doc, page, ``out``)."""
+    pages = df.groupBy(doc, page).agg(F.count(F.lit(1)).alias("_n")).withColumn("_chunk", _chunk(page, pages_per_chunk))
+    chunks = pages.groupBy(doc, "_chunk").agg(F.sum("_n").alias("_n"))
+
+    def earlier(*group: str, order: str) -> Column:
+        before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(before), F.lit(0))
+
+    offsets = chunks.select(doc, "_chunk", earlier(doc, order="_chunk").alias("_offset"))
+    within = pages.select(doc, page, "_chunk", earlier(doc, "_chunk", order=page).alias("_in_chunk"))
+    return within.join(offsets, [doc, "_chunk"]).select(doc, page, (F.col("_offset") + F.col("_in_chunk")).alias(out))
+
+
 def carry_last_through_document(
     df: DataFrame,
     value: str,

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tallyframe.operators.layout import StatementLayout, cell_phrases_expr
+from tallyframe.operators.scan import count_before_page
 from tallyframe.profile import LayoutProfile
 
 from . import statement_fixture as fx
@@ -144,3 +145,26 @@ def test_amounts_are_read_from_few_words(spark):
     whole = {(r.row_seq, r.amount) for r in layout.extract_transactions.collect()}
     assert {(r.row_seq, r.amount) for r in layout._amounts.collect()} == whole
     assert "RLIKE(text" in layout._amounts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_words_are_not_sorted_to_find_their_block(spark):
+    layout = StatementLayout(spark.createDataFrame(fx.words(), fx.SCHEMA))
+    plan = layout.block_body._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_two_dates_at_one_place_and_a_copied_word(spark):
+    """The first date takes the words up to the next row; a copy of a date word counts as an anchor but not as a row."""
+    words = fx.words(extra=[(1, 130, [("04.03.2024", 90)]), (1, 160, [("08.03.2024", 40), ("Рынок", 110)])])
+    copied = [r for r in words if r[3] == "01.03.2024"]
+    layout = StatementLayout(spark.createDataFrame(words + copied, fx.SCHEMA))
+    assert [r.top for r in layout.row_anchors.orderBy("row_seq").collect()] == [100, 100, 130, 130, 160, 340, 60]
+    payees = {r.row_seq: r.payee for r in layout.extract_transactions.collect()}
+    assert payees == {1: "Лавка", 2: "Кофе-хаус", 3: None, 4: "Рынок", 5: "Фирма", 7: "Банк"}
+
+
+def test_rows_on_earlier_pages_are_counted_across_chunks(spark):
+    rows = spark.createDataFrame([("a", p) for p in (1, 1, 2, 5, 5, 5, 9)] + [("b", 4)], "source_file string, page int")
+    for pages_per_chunk in (1, 4, 256):
+        found = {(r.source_file, r.page): r.earlier for r in count_before_page(rows, "earlier", pages_per_chunk=pages_per_chunk).collect()}
+        assert found == {("a", 1): 0, ("a", 2): 2, ("a", 5): 3, ("a", 9): 6, ("b", 4): 0}
