@@ -26,7 +26,7 @@ Pipeline, per page:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,14 +80,18 @@ def cell_line_path_expr(cell_words: Column) -> Column:
     """One label per line of the cell (lines by round-half-even of top), repeats
     and empty labels dropped, joined with ' → '."""
     def line_of(w: Column) -> Column:
-        return F.bround(w["top"], 0)
+        return F.rint(w["top"])
 
-    def path(words: Column) -> Column:
-        lines = F.array_distinct(F.transform(words, line_of))
+    def labelled(words: Column, lines: Column) -> Column:
         labels = F.transform(lines, lambda line: cell_text_expr(F.filter(words, lambda w: line_of(w) == line)))
         kept = F.array_distinct(F.filter(labels, lambda label: label.isNotNull()))
         return _once(F.array_join(kept, " → "), lambda text: F.when(text != F.lit(""), text))
 
+    def path(words: Column) -> Column:
+        # Most cells have a single line, whose label is the text of the cell.
+        lines = F.array_distinct(F.transform(words, line_of))
+        return _once(lines, lambda found: F.when(F.size(found) == 1, cell_text_expr(words)).otherwise(labelled(words, found)))
+
     return _once(cell_words, path)
 
 
@@ -110,7 +114,9 @@ def cell_phrases_expr(cell_words: Column) -> Column:
         return _once(F.array_join(kept, ", "), lambda text: F.when(text != F.lit(""), text))
 
     pieces = F.transform(cell_words, lambda w: _once(F.translate(w["text"], KRA + NBSP, "к "), piece))
-    return _once(pieces, lambda found: F.when(F.size(found) > 0, phrases(found)))
+    # Most cells have a single word, which is their only phrase.
+    return _once(pieces, lambda found: F.when(F.size(found) == 1, F.when(found[0]["piece"] != F.lit(""), found[0]["piece"])).when(
+        F.size(found) > 1, phrases(found)))
 
 
 class StatementLayout:
@@ -141,7 +147,7 @@ class StatementLayout:
         return (
             self._words.select("source_file", "page", "word_seq", "text", "x0", "top")
             .withColumn("norm", normalize_tokens("text"))
-            .withColumn("line_top", F.bround("top", 0).cast("bigint"))
+            .withColumn("line_top", F.rint("top").cast("bigint"))
         )
 
     @cached_property
@@ -322,9 +328,11 @@ class StatementLayout:
     def column_intervals(self) -> DataFrame:
         return self._blocks.select(*BLOCK, F.inline("columns"))
 
-    def _placed_words(self, dates_only: bool = False) -> DataFrame:
-        """Body words with the column whose left <= x0 < right; columns of a block don't overlap."""
+    def _placed_words(self, names: Sequence[str] | None = None, dates_only: bool = False) -> DataFrame:
+        """Body words with the column whose left <= x0 < right; columns of a block don't overlap. ``names`` limits the columns."""
         columns = self._blocks.select(*BLOCK, "kind", "lower", F.inline("columns"))
+        if names is not None:
+            columns = columns.filter(F.col("column").isin(*names))
         inside = (F.col("left") <= F.col("x0")) & (F.col("x0") < F.col("right"))
         return self._body_words(columns, dates_only).filter(inside).drop("lower", "left", "right")
 
@@ -347,7 +355,7 @@ class StatementLayout:
         Copies of a word are anchors of their own but share one row (row_no); the first stands for it (is_first).
         Of several anchors at one place only the first takes words (takes); above and below are the next places around it.
         """
-        anchors = self._placed_words(dates_only=True).filter(_is_anchor()).select(*BLOCK, "word_seq", "top")
+        anchors = self._placed_words(["date"], dates_only=True).filter(_is_anchor()).select(*BLOCK, "word_seq", "top")
         page = Window.partitionBy(*PAGE).orderBy("header_top", "top", "word_seq")
         down = Window.partitionBy(*BLOCK).orderBy("top", "word_seq")
         up = Window.partitionBy(*BLOCK).orderBy(F.col("top").desc(), F.col("word_seq").desc())
@@ -374,9 +382,8 @@ class StatementLayout:
             *PAGE, F.col("header_top").alias("row_header"), F.col("top").alias("row_top"), "above", "below", "takes",
             F.col("word_seq").alias("anchor_seq"), F.col("row_no").alias("row_seq"))
 
-    @cached_property
-    def _attached(self) -> DataFrame:
-        """Placed words with their row: the nearest one of their block within the row tolerance (is_nearest).
+    def _attached(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Placed words, of all columns or of those in ``names``, with their row: the nearest one of their block within the row tolerance (is_nearest).
 
         On equal distance the upper row comes first, then the one whose anchor has the smaller word_seq. An anchor's
         own word is also paired with its own row. A word is nearest to a row if no neighbour of that row is
@@ -390,30 +397,29 @@ class StatementLayout:
         # A range instead of an equality keeps the join on the page.
         same_block = F.col("row_header").between(F.col("header_top"), F.col("header_top"))
         near = same_block & (far("row_top") <= F.lit(self.profile.row_tolerance))
-        pairs = self._placed_words().join(self._rows.hint("shuffle_hash"), PAGE).filter(near & (nearest | (F.col("anchor_seq") == F.col("word_seq"))))
+        pairs = self._placed_words(names).join(self._rows.hint("shuffle_hash"), PAGE).filter(near & (nearest | (F.col("anchor_seq") == F.col("word_seq"))))
         return pairs.select(*PAGE, "word_seq", "text", "x0", "top", "column", "kind", "row_seq", nearest.alias("is_nearest"))
 
     @cached_property
     def nearest_anchor(self) -> DataFrame:
-        return self._attached.filter("is_nearest").select(*PAGE, "word_seq", "row_seq", "column")
+        return self._attached().filter("is_nearest").select(*PAGE, "word_seq", "row_seq", "column")
 
-    @cached_property
-    def _row_words(self) -> DataFrame:
-        """One row per anchor with the words of all its cells, plus row_seq and kind.
+    def _row_words(self, names: Sequence[str]) -> DataFrame:
+        """One row per anchor with the words of its cells in the columns ``names``, plus row_seq and kind.
 
         An anchor whose own word went to another anchor at the same position
-        still makes a row, without words.
+        still makes a row, without words. Without the date column, only rows with a word in the others are there.
         """
         word = F.when(F.col("is_nearest"), F.struct("column", "top", "x0", "word_seq", "text"))
         # The row number comes first since it tells groups apart sooner than the names of files do.
-        rows = self._attached.groupBy("row_seq", *PAGE)
+        rows = self._attached(names).groupBy("row_seq", *PAGE)
         return rows.agg(F.sort_array(F.collect_list(word)).alias("words"), F.first("kind").alias("kind")).select(
             "source_file", "row_seq", "kind", "words")
 
-    @cached_property
-    def _cells(self) -> DataFrame:
+    def _cells(self, names: Sequence[str]) -> DataFrame:
+        """Cells of the columns ``names``. Words of other columns are dropped before they are matched with rows."""
         out = [F.col("source_file"), F.col("row_seq"), F.col("kind")]
-        for c in self.profile.columns:
+        for c in names:
             ws = _cell_words(F.col("words"), c)
             out.append((F.size(ws) > 0).alias(f"has_{c}"))
             if c == "envelope":
@@ -423,7 +429,7 @@ class StatementLayout:
             else:
                 value = cell_text_expr(ws)
             out.append(value.alias(c))
-        return self._row_words.select(*out)
+        return self._row_words(names).select(*out)
 
     @cached_property
     def cell_text(self) -> DataFrame:
@@ -434,22 +440,22 @@ class StatementLayout:
             ]
         )
         return (
-            self._cells.select("source_file", "row_seq", F.explode(cells).alias("c"))
+            self._cells(TEXT_CELLS).select("source_file", "row_seq", F.explode(cells).alias("c"))
             .filter("c.has")
             .select("source_file", "row_seq", "c.column", "c.cell_text")
         )
 
     @cached_property
     def cell_line_path(self) -> DataFrame:
-        return self._cells.filter("has_envelope").select("source_file", "row_seq", "envelope")
+        return self._cells(["envelope"]).filter("has_envelope").select("source_file", "row_seq", "envelope")
 
     @cached_property
     def cell_phrases(self) -> DataFrame:
-        return self._cells.filter("has_category").select("source_file", "row_seq", "category")
+        return self._cells(["category"]).filter("has_category").select("source_file", "row_seq", "category")
 
     @cached_property
     def extract_transactions(self) -> DataFrame:
-        c = self._cells
+        c = self._cells(self.profile.columns)
         return c.select(
             "source_file",
             "row_seq",

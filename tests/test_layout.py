@@ -168,3 +168,10 @@ def test_rows_on_earlier_pages_are_counted_across_chunks(spark):
     for pages_per_chunk in (1, 4, 256):
         found = {(r.source_file, r.page): r.earlier for r in count_before_page(rows, "earlier", pages_per_chunk=pages_per_chunk).collect()}
         assert found == {("a", 1): 0, ("a", 2): 2, ("a", 5): 3, ("a", 9): 6, ("b", 4): 0}
+
+
+def test_cells_of_one_column_group_only_its_words(spark):
+    layout = StatementLayout(spark.createDataFrame(fx.words(), fx.SCHEMA))
+    assert {w["column"] for row in layout._row_words(["envelope"]).collect() for w in row.words} == {"envelope"}
+    paths = [r.envelope for r in layout.cell_line_path.orderBy("row_seq").collect()]
+    assert paths == ["Карта", "Карта → Наличные", "Карта"]
