@@ -468,6 +468,12 @@ class StatementLayout:
             parse_amounts(F.col("amount")).alias("amount"),
         )
 
+    @cached_property
+    def dates_and_amounts(self) -> DataFrame:
+        """The rows of :attr:`extract_transactions` with only their date and amount, read from the words of these two columns."""
+        return self._cells(["date", "amount"]).select(
+            "source_file", "row_seq", parse_dates(F.col("date")).alias("date"), parse_amounts(F.col("amount")).alias("amount"))
+
     # -- diagnostics -------------------------------------------------------
 
     @cached_property
@@ -475,7 +481,7 @@ class StatementLayout:
         """The amount of every extracted row, rebuilt from only those words that can be part of one or start a row."""
         layout = StatementLayout(self._words.filter(_in_amount()), self.profile, self._materialize)
         layout.headers, layout._anchors = self.headers, self._anchors
-        return layout.extract_transactions.select("source_file", "row_seq", "amount")
+        return layout.dates_and_amounts.select("source_file", "row_seq", "amount")
 
     @cached_property
     def printed_totals_check(self) -> DataFrame:

@@ -244,8 +244,8 @@ def listed_files(listing: DataFrame) -> DataFrame:
 BROADCAST_KEYS = 500_000
 
 
-def statement_rows(listing: DataFrame, words: DataFrame, profile: LayoutProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Extracted transaction rows of the listed documents.
+def listed_layout(listing: DataFrame, words: DataFrame, profile: LayoutProfile = DEFAULT_PROFILE) -> StatementLayout:
+    """Layout of the listed documents.
 
     The listing has about one row per document, far fewer than the words; when
     its checked size allows, it is broadcast so the words are filtered where
@@ -255,7 +255,12 @@ def statement_rows(listing: DataFrame, words: DataFrame, profile: LayoutProfile
     keys = listing.select(F.col("key").alias("source_file")).distinct().checkpoint(eager=True)
     side = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
     listed_words = words.join(side, "source_file", "left_semi")
-    return StatementLayout(listed_words, profile).extract_transactions
+    return StatementLayout(listed_words, profile)
+
+
+def statement_rows(listing: DataFrame, words: DataFrame, profile: LayoutProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Extracted transaction rows of the listed documents."""
+    return listed_layout(listing, words, profile).extract_transactions
 
 
 def ingest_statement_archive(

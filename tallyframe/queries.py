@@ -460,7 +460,7 @@ def _listed_rows(spark, folder):
 
 
 def rejected_statements(spark, folder):
-    rows = _listed_rows(spark, folder)
+    rows = jobs.listed_layout(_objects(spark, folder), table(spark, folder, "statement_words")).dates_and_amounts
     bad = rows.filter(F.col("date").isNull() | F.col("amount").isNull())
     return bad.groupBy("source_file").agg(
         F.count_if(F.col("date").isNull()).alias("null_dates"),

@@ -175,3 +175,14 @@ def test_cells_of_one_column_group_only_its_words(spark):
     assert {w["column"] for row in layout._row_words(["envelope"]).collect() for w in row.words} == {"envelope"}
     paths = [r.envelope for r in layout.cell_line_path.orderBy("row_seq").collect()]
     assert paths == ["Карта", "Карта → Наличные", "Карта"]
+
+
+def test_dates_and_amounts_are_those_of_the_extracted_rows(spark):
+    # Made-up words: a time in a date cell, and a row without an amount.
+    rows = fx.words(extra=[(1, 110, [("12:30", 40)]), (1, 360, [("08.03.2024", 40), ("Банк", 110)])])
+    layout = StatementLayout(spark.createDataFrame(rows, fx.SCHEMA))
+    wanted = ["source_file", "row_seq", "date", "amount"]
+    found = layout.dates_and_amounts.orderBy("row_seq").collect()
+    assert found == layout.extract_transactions.select(*wanted).orderBy("row_seq").collect()
+    assert [r.row_seq for r in found if r.date is None or r.amount is None] == [1, 4]
+    assert {w["column"] for r in layout._row_words(["date", "amount"]).collect() for w in r.words} == {"date", "amount"}
